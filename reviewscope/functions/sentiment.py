@@ -129,7 +129,10 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, text_col: str =
 
     Three narrow projections: tokenize, code each token's role, fold the hits.
     Each step reads the previous one's column, so nothing is recomputed
-    inside a lambda.
+    inside a lambda. Filter rows on the input (e.g. ``reviewText`` not null)
+    rather than on the score columns: a predicate on a score is pushed down
+    through these projections and would re-evaluate the token arrays inside
+    it.
     """
     lex = lexicon if isinstance(lexicon, Lexicon) else Lexicon.from_table(lexicon)
     text = F.col(text_col)

@@ -98,16 +98,45 @@ def top_reviewers_all_products(catalog: DataFrame, affinity: DataFrame,
         "category", "productid", "rank_key", "rank", "reviewerid")
 
 
+def target_rank_key(catalog: DataFrame, target: DataFrame) -> DataFrame:
+    """(category, rank_key) of the product in the one-row ``target`` (category, productid).
+
+    The catalog is narrowed to the target's rows before anything is grouped;
+    when those rows disagree the least rank key is used.
+    """
+    rows = catalog.join(F.broadcast(target.select("category", "productid")), ["category", "productid"])
+    return (rows.where(F.size("categories") > 0)
+            .groupBy("category").agg(F.min(T.rank_key("categories")).alias("rank_key")))
+
+
 def top_reviewers_for_product(catalog: DataFrame, affinity: DataFrame, target: DataFrame,
                               k: int = DEFAULT_K) -> DataFrame:
     """(rank, reviewerid, counts) for the product in the one-row ``target`` (category, productid)."""
-    key = single_rank_key(catalog).join(F.broadcast(target), ["category", "productid"])
+    key = target_rank_key(catalog, target)
     return rank_reviewers(affinity, key, k, broadcast_keys=True).select("rank", "reviewerid", "counts")
 
 
+def recommend_for_product(catalog: DataFrame, affinity: DataFrame, reviews: DataFrame,
+                          target: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """A product's top ``k`` reviewers with avg_star, count, avg_helpful and position.
+
+    ``position`` orders the chosen reviewers by ``count`` ascending, then id.
+    Rating measures are computed only for the (at most ``k``) chosen
+    reviewers, whose ids are broadcast into the review scan.
+    """
+    ranked = rank_reviewers(affinity, target_rank_key(catalog, target), k, broadcast_keys=True)
+    chosen = F.broadcast(ranked.select("category", F.col("reviewerid").alias("reviewerID")))
+    measures = rating_measures(reviews.join(chosen, ["category", "reviewerID"], "left_semi"))
+    answers = (ranked.select("category", "rank", "reviewerid")
+               .join(measures, ["category", "reviewerid"])
+               .withColumn("avg_helpful", F.try_divide(F.col("helpful"), F.col("count"))))
+    position = Window.partitionBy("category").orderBy(F.col("count").asc(), F.col("reviewerid").asc())
+    return answers.withColumn("position", F.row_number().over(position)).select(
+        "rank", "reviewerid", "avg_star", "count", "avg_helpful", "position")
+
+
 def answer_requests(requests: DataFrame, catalog: DataFrame, affinity: DataFrame,
-                    reviews: DataFrame, k: int = DEFAULT_K,
-                    small_request_set: bool = False) -> DataFrame:
+                    reviews: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Rankings with rating measures for each (request_id, category, productid).
 
     Output: request_id, rank, reviewerid, avg_star, count, avg_helpful and
@@ -116,14 +145,9 @@ def answer_requests(requests: DataFrame, catalog: DataFrame, affinity: DataFrame
     tags get no rows. Rating measures are computed only for chosen reviewers.
     """
     targets = requests.select("request_id", "category", "productid").dropDuplicates(["request_id"])
-    if small_request_set:
-        targets = F.broadcast(targets)
     request_keys = single_rank_key(catalog).join(targets, ["category", "productid"])
-    ranked = rank_reviewers(affinity, request_keys, k,
-                            broadcast_keys=True if small_request_set else None)
+    ranked = rank_reviewers(affinity, request_keys, k)
     chosen = ranked.select("category", "reviewerid").distinct()
-    if small_request_set:
-        chosen = F.broadcast(chosen)
     chosen_reviews = reviews.join(
         chosen.withColumnRenamed("reviewerid", "reviewerID"), ["category", "reviewerID"], "left_semi")
     measures = rating_measures(chosen_reviews)

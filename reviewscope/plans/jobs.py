@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.operators import affinity as A
+from reviewscope.operators import approx as AP
+from reviewscope.operators import learned as L
 from reviewscope.operators import catalog as C
 from reviewscope.operators import profiles as P
 from reviewscope.operators import quality as Q
 from reviewscope.operators import ranking as R
 from reviewscope.operators import reports as RP
+from reviewscope.session import run_scoped_dir
 from reviewscope.sources import tables as S
 
 DEFAULT_CATEGORY = "books"
@@ -107,6 +110,16 @@ def all_category_affinity_exact(spark: SparkSession, base_dir: str) -> DataFrame
     return A.all_category_affinity(S.reviews(spark, base_dir), _catalog(spark, base_dir), "exact")
 
 
+def affinity_wide(spark: SparkSession, base_dir: str, max_columns: int = 10_000) -> DataFrame:
+    """Affinity pivoted to one row per (category, reviewerid) and one count column per tag."""
+    affinity = build_all_category_affinity(spark, base_dir)
+    tags = [r.tag for r in affinity.select("tag").distinct().orderBy("tag")
+            .limit(max_columns + 1).collect()]
+    if len(tags) > max_columns:
+        raise ValueError(f"more than {max_columns} distinct tags; export the long form instead")
+    return A.affinity_wide(affinity, tags)
+
+
 def reviewer_tag_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.reviewer_tag_lists(build_all_category_affinity(spark, base_dir))
 
@@ -126,9 +139,8 @@ def recommend_reviewers(spark: SparkSession, base_dir: str, category: str = DEFA
     reviews = S.reviews(spark, base_dir).where(F.col("category") == category)
     catalog = _catalog(spark, base_dir).where(F.col("category") == category)
     affinity = A.all_category_affinity(reviews, catalog)
-    request = _target(spark, catalog, category, productid).withColumn("request_id", F.lit(0).cast("bigint"))
-    answers = R.answer_requests(request, catalog, affinity, reviews, k, small_request_set=True)
-    return answers.select("rank", "reviewerid", "avg_star", "count", "avg_helpful", "position")
+    return R.recommend_for_product(catalog, affinity, reviews,
+                                   _target(spark, catalog, category, productid), k)
 
 
 def reviewer_positivity_subjectivity(spark: SparkSession, base_dir: str,
@@ -223,3 +235,31 @@ def request_demand_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = _catalog(spark, base_dir)
     return RP.request_demand_by_product(S.ranking_requests(spark, base_dir), catalog,
                                         A.all_category_affinity(reviews, catalog))
+
+
+# Approximate statistics -----------------------------------------------------
+
+def approx_distinct_reviewers_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_distinct_reviewers(S.reviews(spark, base_dir))
+
+
+def approx_polarity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from reviewscope.functions.sentiment import with_sentiment
+    scored = with_sentiment(S.reviews(spark, base_dir).select("category", "reviewText"),
+                            S.sentiment_lexicon(spark, base_dir))
+    return AP.approx_quantiles(scored)
+
+
+def approx_heavy_reviewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_heavy_reviewers(S.reviews(spark, base_dir))
+
+
+# Learned sentiment ----------------------------------------------------------
+
+def learned_review_sentiment(spark: SparkSession, base_dir: str,
+                             model_path: str | None = None) -> DataFrame:
+    """Scores of the held-out reviews; the model is saved and its ROC AUC logged."""
+    path = model_path or run_scoped_dir(spark, "review-sentiment-model")
+    result = L.learn_review_sentiment(S.reviews(spark, base_dir), model_path=path)
+    print(f"learned_review_sentiment: area under ROC {result.area_under_roc:.4f}; model at {path}")
+    return result.scores

@@ -342,3 +342,42 @@ FROM reviews WHERE reviewerID IS NOT NULL GROUP BY reviewerID"""
 
 APPROX_DISTINCT_REVIEWERS_EXACT_SQL = """
 SELECT category, count(DISTINCT reviewerID)::DOUBLE AS approx_reviewers FROM reviews GROUP BY category"""
+
+_SERVE_CTE = f"""
+{CATALOG_CTE}, {AFFINITY_CTE}, {_RANKINGS_CTE},
+product_key AS (SELECT category, productid, min(rank_key) AS rank_key FROM keys GROUP BY category, productid),
+requests AS (SELECT DISTINCT request_id, category, productid FROM ranking_requests),
+request_keys AS (SELECT q.request_id, q.category, pk.rank_key
+                 FROM requests q JOIN product_key pk USING (category, productid)),
+measures AS (
+  SELECT category, reviewerID AS reviewerid, avg(overall) AS avg_star,
+         count(overall)::BIGINT AS count, sum(helpful[1])::BIGINT AS helpful
+  FROM reviews WHERE reviewerID IS NOT NULL GROUP BY category, reviewerID),
+answers AS (
+  SELECT q.request_id, r.rank::INTEGER AS rank, r.reviewerid, m.avg_star,
+    CASE WHEN m.count = 0 THEN NULL ELSE m.helpful / m.count END AS avg_helpful,
+    (row_number() OVER (PARTITION BY q.request_id ORDER BY m.count, r.reviewerid))::INTEGER AS position
+  FROM request_keys q
+  JOIN ranked r ON r.category = q.category AND r.rank_key = q.rank_key AND r.rank <= 100
+  JOIN measures m ON m.category = r.category AND m.reviewerid = r.reviewerid)"""
+
+SERVED_REQUESTS_SQL = f"""
+WITH {_SERVE_CTE}
+SELECT request_id, rank, reviewerid, avg_star, avg_helpful, position FROM answers"""
+
+REQUEST_DEMAND_SQL = f"""
+WITH {_SERVE_CTE},
+answered AS (SELECT DISTINCT q.category, q.productid FROM requests q
+             WHERE q.request_id IN (SELECT request_id FROM answers))
+SELECT d.category, d.productid, count(DISTINCT d.request_id)::BIGINT AS requests,
+  min(d.requested_at) AS first_at, max(d.requested_at) AS last_at,
+  EXISTS (SELECT 1 FROM answered a WHERE a.category = d.category AND a.productid = d.productid)
+    AS answerable
+FROM ranking_requests d GROUP BY d.category, d.productid"""
+
+BOOKS_PRODUCT_TAGS_SQL = f"""
+WITH {CATALOG_CTE},
+target AS (
+  SELECT category, min(productid) AS productid FROM catalog
+  WHERE category = 'books' AND len(list_distinct(categories)) >= 2 GROUP BY category)
+SELECT c.categories FROM catalog c JOIN target t USING (category, productid)"""

@@ -69,7 +69,8 @@ def ensure_checkpoint_dir(spark: SparkSession, local_fallback: str) -> str:
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        os.makedirs(local_fallback, exist_ok=True)
+        if "://" not in local_fallback or local_fallback.startswith("file:"):
+            os.makedirs(local_fallback.removeprefix("file:"), exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", local_fallback)
         spark.sparkContext.setCheckpointDir(local_fallback)
         value = local_fallback
@@ -78,7 +79,23 @@ def ensure_checkpoint_dir(spark: SparkSession, local_fallback: str) -> str:
     return value
 
 
+def work_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
+
+    When the session names none, a ``_checkpoints`` folder under the
+    session's warehouse directory (shared storage on a cluster) is set as the
+    checkpoint folder and used.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
+        return value
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
+
+
 def run_scoped_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of one job."""
-    base = shared_dir(spark).rstrip("/")
+    base = work_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
