@@ -36,9 +36,13 @@ def reviewer_count_maps(affinity: DataFrame) -> DataFrame:
     """(category, reviewerid, counts): a reviewer's affinity rows folded into one map.
 
     Each map holds one entry per distinct tag of the reviewer, bounded by the
-    tag vocabulary of the category.
+    tag vocabulary of the category. The rows are hash-partitioned on the
+    grouping keys at the configured shuffle width: pairing a reviewer with
+    every rank key multiplies the work after this step, so adaptive execution
+    must not fold these (small) partitions into one task.
     """
-    return affinity.groupBy("category", "reviewerid").agg(
+    width = int(affinity.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return affinity.repartition(width, "category", "reviewerid").groupBy("category", "reviewerid").agg(
         F.map_from_entries(F.collect_list(F.struct("tag", "n"))).alias("tag_counts"))
 
 

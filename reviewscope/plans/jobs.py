@@ -26,6 +26,11 @@ from reviewscope.sources import tables as S
 DEFAULT_CATEGORY = "books"
 
 
+def _text_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews for jobs that score text: spread over the cores when the input is a few files."""
+    return S.spread_if_narrow(S.reviews(spark, base_dir))
+
+
 def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.build_product_catalog(S.product_meta(spark, base_dir))
 
@@ -77,21 +82,22 @@ def catalog_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_distinct_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     from reviewscope.functions.sentiment import with_sentiment
-    texts = S.reviews(spark, base_dir).where(F.col("reviewText").isNotNull()) \
-        .select("reviewText").distinct()
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = (S.reviews(spark, base_dir).where(F.col("reviewText").isNotNull()).select("reviewText")
+             .repartition(width, "reviewText").dropDuplicates(["reviewText"]))
     return with_sentiment(texts, S.sentiment_lexicon(spark, base_dir))
 
 
 def scored_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.scored_reviews(S.reviews(spark, base_dir), S.sentiment_lexicon(spark, base_dir))
+    return P.scored_reviews(_text_reviews(spark, base_dir), S.sentiment_lexicon(spark, base_dir))
 
 
 def build_reviewer_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.build_reviewer_profiles(S.reviews(spark, base_dir), S.sentiment_lexicon(spark, base_dir))
+    return P.build_reviewer_profiles(_text_reviews(spark, base_dir), S.sentiment_lexicon(spark, base_dir))
 
 
 def reviewer_profiles_all_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.reviewer_profiles_all_categories(S.reviews(spark, base_dir),
+    return P.reviewer_profiles_all_categories(_text_reviews(spark, base_dir),
                                               S.sentiment_lexicon(spark, base_dir))
 
 
@@ -200,7 +206,7 @@ def repeated_review_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    profiles = P.build_reviewer_profiles(S.reviews(spark, base_dir), S.sentiment_lexicon(spark, base_dir))
+    profiles = P.build_reviewer_profiles(_text_reviews(spark, base_dir), S.sentiment_lexicon(spark, base_dir))
     return Q.primary_key_violations(_catalog(spark, base_dir), profiles)
 
 
@@ -213,17 +219,17 @@ def late_review_arrivals(spark: SparkSession, base_dir: str, lateness_days: int
 
 
 def category_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.category_overview(S.reviews(spark, base_dir), _catalog(spark, base_dir),
+    return RP.category_overview(_text_reviews(spark, base_dir), _catalog(spark, base_dir),
                                 S.category_stems(spark, base_dir), S.sentiment_lexicon(spark, base_dir))
 
 
 def product_review_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.product_review_summary(S.reviews(spark, base_dir), _catalog(spark, base_dir),
+    return RP.product_review_summary(_text_reviews(spark, base_dir), _catalog(spark, base_dir),
                                      S.sentiment_lexicon(spark, base_dir))
 
 
 def sentiment_rating_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.sentiment_rating_agreement(S.reviews(spark, base_dir), S.sentiment_lexicon(spark, base_dir))
+    return RP.sentiment_rating_agreement(_text_reviews(spark, base_dir), S.sentiment_lexicon(spark, base_dir))
 
 
 def reviewer_category_footprint(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,7 +251,7 @@ def approx_distinct_reviewers_by_category(spark: SparkSession, base_dir: str) ->
 
 def approx_polarity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     from reviewscope.functions.sentiment import with_sentiment
-    scored = with_sentiment(S.reviews(spark, base_dir).select("category", "reviewText"),
+    scored = with_sentiment(_text_reviews(spark, base_dir).select("category", "reviewText"),
                             S.sentiment_lexicon(spark, base_dir))
     return AP.approx_quantiles(scored)
 
@@ -260,6 +266,6 @@ def learned_review_sentiment(spark: SparkSession, base_dir: str,
                              model_path: str | None = None) -> DataFrame:
     """Scores of the held-out reviews; the model is saved and its ROC AUC logged."""
     path = model_path or run_scoped_dir(spark, "review-sentiment-model")
-    result = L.learn_review_sentiment(S.reviews(spark, base_dir), model_path=path)
+    result = L.learn_review_sentiment(_text_reviews(spark, base_dir), model_path=path)
     print(f"learned_review_sentiment: area under ROC {result.area_under_roc:.4f}; model at {path}")
     return result.scores
