@@ -96,3 +96,38 @@ def publish_by_category(df: DataFrame, path: str, scope: list[str] | None = None
     finally:
         remove_own_dir(spark, stage)
     return result
+
+
+SERVING_TABLES = {
+    "catalog": "productid string, productname string, categories array<string>, category string",
+    "profiles": ("reviewerid string, avg_star double, count bigint, helpful bigint, unhelpful bigint, "
+                 "avg_pol double, pos double, pos_review_count bigint, neg double, "
+                 "neg_review_count bigint, subjectivity double, category string"),
+    "affinity": "reviewerid string, tag string, n bigint, category string",
+}
+
+
+def declare_serving_tables(spark: SparkSession, out_dir: str, database: str = "default",
+                           prefix: str = "") -> list[str]:
+    """Register the published folders as typed catalog tables partitioned by category.
+
+    Idempotent (``CREATE TABLE IF NOT EXISTS``); partitions already on disk are
+    picked up. Returns the table names.
+    """
+    names = []
+    for name, ddl in SERVING_TABLES.items():
+        table = f"{database}.{prefix}{name}"
+        location = f"{out_dir.rstrip('/')}/{name}".replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
+                  f"PARTITIONED BY (category) LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        names.append(table)
+    return names
+
+
+def read_serving_table(spark: SparkSession, out_dir: str, name: str,
+                       category: str | None = None) -> DataFrame:
+    """A published table; with ``category`` only that partition's files are listed and read."""
+    schema = SERVING_TABLES[name]
+    df = spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/{name}")
+    return df if category is None else df.where(F.col("category") == category)

@@ -71,3 +71,17 @@ def test_profiles_of_rows_in_any_partitioning(spark, data_root):
     reshuffled = P.build_reviewer_profiles(S.reviews(spark, base).repartition(13),
                                            S.sentiment_lexicon(spark, base)).collect()
     assert not diff(spread, reshuffled)
+
+
+def test_serving_tables_declared_and_pruned(spark, data_root, scratch):
+    from reviewscope.sources.publish import declare_serving_tables, read_serving_table
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "serving")
+    refresh_all_categories(spark, base, out, "run-x", wave_size=24)
+    names = declare_serving_tables(spark, out, prefix="t_" + os.path.basename(scratch).replace("-", "_") + "_")
+    books = spark.table(names[1]).where("category = 'books'")
+    assert books.count() == read_serving_table(spark, out, "profiles", "books").count() > 0
+    plan = read_serving_table(spark, out, "profiles", "books")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(category" in plan and "books" in plan
+    for name in names:
+        spark.sql(f"DROP TABLE {name}")
