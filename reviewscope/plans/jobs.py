@@ -180,6 +180,19 @@ def top_reviewers_all_products_exact(spark: SparkSession, base_dir: str,
     return R.top_reviewers_all_products(catalog, affinity, k)
 
 
+def publish_top_reviewers(spark: SparkSession, base_dir: str, out_dir: str,
+                          k: int = R.DEFAULT_K) -> dict[str, int]:
+    """Write every product's top reviewers partitioned by category; return rows per category.
+
+    Every category of ``category_stems`` is in scope, so a category that no
+    longer has rankings is emptied rather than left stale.
+    """
+    from reviewscope.sources.publish import publish_by_category
+    scope = sorted(r.category for r in
+                   S.category_stems(spark, base_dir).select("category").distinct().collect())
+    return publish_by_category(top_reviewers_all_products(spark, base_dir, k), out_dir, scope)
+
+
 def serve_ranking_requests(spark: SparkSession, base_dir: str, k: int = R.DEFAULT_K) -> DataFrame:
     reviews = S.reviews(spark, base_dir)
     catalog = _catalog(spark, base_dir)

@@ -45,22 +45,6 @@ def build_session(master: str | None = None, app_name: str = "reviewscope",
     return spark
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be a location every executor can reach (HDFS,
-    object store); jobs write intermediate tables and streaming checkpoints
-    below it. It is read from the session, never invented here.
-    """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return value
-
-
 def ensure_checkpoint_dir(spark: SparkSession, local_fallback: str) -> str:
     """Use the session's checkpoint folder, setting ``local_fallback`` only when unset.
 

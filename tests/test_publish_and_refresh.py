@@ -85,3 +85,13 @@ def test_serving_tables_declared_and_pruned(spark, data_root, scratch):
     assert "PartitionFilters: [isnotnull(category" in plan and "books" in plan
     for name in names:
         spark.sql(f"DROP TABLE {name}")
+
+
+def test_rankings_published_by_category(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "rankings")
+    counts = jobs.publish_top_reviewers(spark, base, out)
+    assert len(counts) == 24
+    published = spark.read.parquet(out)
+    expected = jobs.top_reviewers_all_products(spark, base)
+    assert published.count() == expected.count() == sum(counts.values())
