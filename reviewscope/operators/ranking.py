@@ -12,9 +12,11 @@ each reviewer's long affinity rows into one ``map<tag, n>``, pairs it with the
 category's rank keys, and keeps the top ``k`` per key with ``row_number``
 under a window limit. Spark applies that limit inside each task before the
 shuffle, so only ``k`` rows per key and task move, however large the
-category. The rank keys are broadcast when their count is under a checked
-bound; beyond it both sides are salted on a reviewer hash instead, which keeps
-a big category from landing in one task.
+category. Before pairing, reviewers that cannot reach a key's top ``k`` are
+pruned exactly (see ``_candidate_pairs``). The rank keys that still need
+every candidate are broadcast when their count is under a checked bound;
+beyond it both sides are salted on a reviewer hash instead, which keeps a big
+category from landing in one task.
 """
 
 from __future__ import annotations
@@ -71,18 +73,60 @@ def _pair_with_keys(maps: DataFrame, keys: DataFrame, broadcast_keys: bool | Non
     return salted_maps.join(salted_keys, ["category", "salt"]).drop("salt")
 
 
+def first_tag_thresholds(affinity: DataFrame, k: int) -> DataFrame:
+    """(category, tag, threshold): the k-th largest count of ``tag`` among the category's reviewers.
+
+    Only (category, tag) pairs with at least ``k`` reviewers appear. A window
+    limit keeps at most ``k`` rows per pair and task before the shuffle, so a
+    tag held by every reviewer of a big category costs little.
+    """
+    order = Window.partitionBy("category", "tag").orderBy(F.col("n").desc())
+    top = affinity.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k)
+    return (top.groupBy("category", "tag")
+            .agg(F.min("n").alias("threshold"), F.count(F.lit(1)).alias("held"))
+            .where(F.col("held") >= k).select("category", "tag", "threshold"))
+
+
+def _candidate_pairs(affinity: DataFrame, maps: DataFrame, keys: DataFrame, k: int,
+                     broadcast_keys: bool | None, salt_buckets: int) -> DataFrame:
+    """(category, rank_key, reviewerid, tag_counts) for every reviewer that can make a key's top k.
+
+    Exact pruning: when at least ``k`` reviewers hold the key's first tag,
+    anyone whose count for it is below the k-th largest is beaten by ``k``
+    others on the first element, so only reviewers at or above that threshold
+    (ties included) are paired with the key, straight from the affinity rows
+    of that tag. Keys whose first tag has fewer than ``k`` reviewers need the
+    zero-count reviewers too and are paired with every candidate.
+    """
+    keyed = keys.withColumn("first_tag", F.get("rank_key", 0)).join(
+        first_tag_thresholds(affinity, k).withColumnRenamed("tag", "first_tag"),
+        ["category", "first_tag"], "left")
+    pruned_keys = keyed.where(F.col("threshold").isNotNull())
+    full_keys = keyed.where(F.col("threshold").isNull()).select("category", "rank_key")
+    leaders = (affinity.withColumnRenamed("tag", "first_tag")
+               .join(pruned_keys, ["category", "first_tag"])
+               .where(F.col("n") >= F.col("threshold"))
+               .select("category", "rank_key", "reviewerid")
+               .join(maps, ["category", "reviewerid"]))
+    everyone = _pair_with_keys(maps, full_keys, broadcast_keys, salt_buckets)
+    cols = ["category", "rank_key", "reviewerid", "tag_counts"]
+    return leaders.select(*cols).unionByName(everyone.select(*cols))
+
+
 def rank_reviewers(affinity: DataFrame, keys: DataFrame, k: int = DEFAULT_K,
                    broadcast_keys: bool | None = None,
                    salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """(category, rank_key, rank, reviewerid, counts): top ``k`` candidates per rank key.
 
     ``keys`` holds (category, rank_key). Every reviewer in the category's
-    affinity is a candidate, even with zero on every key tag. Pass
+    affinity is a candidate, even with zero on every key tag; reviewers that
+    provably cannot reach the top ``k`` are pruned before pairing. Pass
     ``broadcast_keys=True`` only when ``keys`` is known to be small (e.g. one
     requested product); by default the bound is checked.
     """
     keys = keys.select("category", "rank_key").distinct()
-    pairs = _pair_with_keys(reviewer_count_maps(affinity), keys, broadcast_keys, salt_buckets)
+    maps = reviewer_count_maps(affinity)
+    pairs = _candidate_pairs(affinity, maps, keys, k, broadcast_keys, salt_buckets)
     counts = F.transform("rank_key", lambda t: F.coalesce(
         F.try_element_at(F.col("tag_counts"), t), F.lit(0).cast("bigint")))
     order = Window.partitionBy("category", "rank_key").orderBy(
