@@ -115,18 +115,27 @@ def _candidate_pairs(affinity: DataFrame, maps: DataFrame, keys: DataFrame, k: i
 
 def rank_reviewers(affinity: DataFrame, keys: DataFrame, k: int = DEFAULT_K,
                    broadcast_keys: bool | None = None,
-                   salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                   salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                   prune: bool | None = None) -> DataFrame:
     """(category, rank_key, rank, reviewerid, counts): top ``k`` candidates per rank key.
 
     ``keys`` holds (category, rank_key). Every reviewer in the category's
     affinity is a candidate, even with zero on every key tag; reviewers that
     provably cannot reach the top ``k`` are pruned before pairing. Pass
     ``broadcast_keys=True`` only when ``keys`` is known to be small (e.g. one
-    requested product); by default the bound is checked.
+    requested product); by default the bound is checked. Pruning pays off when
+    many keys share first tags (thresholds are computed once per tag); for a
+    single key it costs as much as it saves, so by default it is used only
+    when ``broadcast_keys`` is not forced.
     """
     keys = keys.select("category", "rank_key").distinct()
     maps = reviewer_count_maps(affinity)
-    pairs = _candidate_pairs(affinity, maps, keys, k, broadcast_keys, salt_buckets)
+    if prune is None:
+        prune = broadcast_keys is not True
+    if prune:
+        pairs = _candidate_pairs(affinity, maps, keys, k, broadcast_keys, salt_buckets)
+    else:
+        pairs = _pair_with_keys(maps, keys, broadcast_keys, salt_buckets)
     counts = F.transform("rank_key", lambda t: F.coalesce(
         F.try_element_at(F.col("tag_counts"), t), F.lit(0).cast("bigint")))
     order = Window.partitionBy("category", "rank_key").orderBy(

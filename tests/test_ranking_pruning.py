@@ -38,3 +38,14 @@ def test_thresholds_exist_for_common_tags(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     thresholds = R.first_tag_thresholds(jobs.build_all_category_affinity(spark, base), 100)
     assert thresholds.where(F.col("threshold") >= 1).count() > 0
+
+
+@pytest.mark.parametrize("k", [2, 25])
+def test_pruned_and_full_rankings_agree(spark, data_root, k):
+    base = os.path.join(data_root, "odd")
+    catalog = jobs.build_product_catalog(spark, base)
+    affinity = jobs.build_all_category_affinity(spark, base)
+    keys = R.product_rank_keys(catalog).select("category", "rank_key").distinct()
+    pruned = R.rank_reviewers(affinity, keys, k, prune=True).collect()
+    full = R.rank_reviewers(affinity, keys, k, prune=False).collect()
+    assert sorted(map(tuple, pruned)) == sorted(map(tuple, full))
