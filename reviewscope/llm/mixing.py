@@ -43,11 +43,11 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None,
         table = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in weights.items()], "source string, part double")
         size = size.join(table, "source", "left")
         part = F.coalesce("part", F.lit(0.0))
-    size = size.select("source", "chars", part.alias("part"))
-    whole = size.agg(F.sum("part").alias("all_parts"), F.sum("chars").alias("all_chars"))
-    wanted = F.lit(float(total_chars)) if total_chars is not None else F.col("all_chars").cast("double")
-    return (size.join(F.broadcast(whole))  # one row
-            .select("source", "chars", F.coalesce(F.try_divide(F.col("part") * wanted, F.col("all_parts") * F.col("chars")), F.lit(0.0)).alias("rate")))
+    size = stored(size.select("source", "chars", part.alias("part")), "source-sizes")
+    all_parts, all_chars = size.agg(F.sum("part"), F.sum("chars")).first()
+    wanted = float(total_chars if total_chars is not None else all_chars or 0)
+    rate = F.col("part") * wanted / ((all_parts or 1.0) * F.col("chars"))
+    return size.select("source", "chars", rate.alias("rate"))
 
 
 def _quantiles(rates: DataFrame) -> DataFrame:
