@@ -31,6 +31,7 @@ TARGET_RECALL = 0.99
 TREES = 16
 LONGEST_PREFIX = 12
 TILE_TEXTS = 256  # a cell compares the texts of two tiles
+LOT_TEXTS = 1024
 
 _RANDOM = np.random.default_rng(20240229)
 _FLIPS = _RANDOM.integers(0, 2**32, (TREES, LONGEST_PREFIX), dtype=np.uint32)
@@ -155,6 +156,13 @@ def _compare(cell: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"doc_id": ids, "links": links, "linked_to": ids[root]})
 
 
+def _compare_cells(lot: pa.Table, threshold: float) -> pa.Table:
+    lot = lot.sort_by("cell")
+    cell = lot["cell"].to_numpy()
+    edges = [*np.flatnonzero(np.append(True, cell[1:] != cell[:-1])).tolist(), len(cell)]
+    return pa.concat_tables(_compare(lot.slice(a, b - a), threshold) for a, b in zip(edges, edges[1:]))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, target_recall: float = TARGET_RECALL) -> DataFrame:
     """``(doc_id, class_id, links, copies)`` of every document with an id.
 
@@ -179,10 +187,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, target_recall
                                                             F.pmod(F.xxhash64("node"), "tiles").cast("int").alias("tile")), "candidates")
     sets = _with_shingles(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
                           .join(members, "doc_id"))
-    cells = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "component", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"), "doc_id", "tile", "shingles")
-    compared = stored(cells.groupBy("component", "low", "high").applyInArrow(lambda cell: _compare(cell, threshold),
-                                                                            "doc_id long, links long, linked_to long"), "compared")
+    cell = F.xxhash64("component", F.least("tile", "with"), F.greatest("tile", "with"))
+    cells = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(cell.alias("cell"), "doc_id", "tile", "shingles")
+    # Most cells are tiny: they are compared in lots of about equal size.
+    lots = max(docs.sparkSession.sparkContext.defaultParallelism, (members.agg(F.sum("tiles")).first()[0] or 0) // LOT_TEXTS)
+    compared = stored(cells.groupBy(F.pmod("cell", F.lit(lots)).alias("lot")).applyInArrow(
+        lambda lot: _compare_cells(lot, threshold), "doc_id long, links long, linked_to long"), "compared")
     classes = components(compared.select(F.col("doc_id").alias("node"), F.col("linked_to").alias("other")))
     links = compared.groupBy("doc_id").agg(F.sum("links").alias("links"))
     known = stored(texts.drop("buckets").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
