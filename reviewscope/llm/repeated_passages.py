@@ -28,7 +28,7 @@ PASSAGE = 50
 ANCHOR = 16
 REACH = PASSAGE - ANCHOR  # a string of 50 bytes reaches at most so far past its anchor
 HALF = REACH // 2  # and at least so far on one side
-_SORTED_BYTES = 1 << 15  # pieces are sorted in batches that fit in the processor's cache
+_SORTED_BYTES = 1 << 14  # pieces are sorted in batches that fit in the processor's cache
 _BASE = 0xD1342543DE82EF95
 
 
@@ -95,10 +95,14 @@ def _in_other_documents(group: np.ndarray, counts: np.ndarray, doc: np.ndarray)
 
 
 def _shared_anchors(rows: pa.Table) -> pa.Table:
+    """The anchors with surroundings that another document has: four times the position, plus 2 if it has those before, 1 if those after."""
     key, doc = rows["key"].to_numpy().view(np.uint64), rows["doc_id"].to_numpy()
     after, before = key >> np.uint64(12), (key >> np.uint64(24) << np.uint64(12)) | (key & np.uint64(0xFFF))
-    shared = _in_other_documents(after, after & np.uint64(0xFFF) > 0, doc) | _in_other_documents(before, before & np.uint64(0xFFF) > 0, doc)
-    return pa.table({"doc_id": doc[shared], "at": rows["at"].to_numpy()[shared]})
+    after_shared = _in_other_documents(after, after & np.uint64(0xFFF) > 0, doc)
+    before_shared = _in_other_documents(before, before & np.uint64(0xFFF) > 0, doc)
+    shared = after_shared | before_shared
+    place = rows["at"].to_numpy().astype(np.int64) << 2 | before_shared << 1 | after_shared
+    return pa.table({"doc_id": doc[shared], "anchor": place[shared]})
 
 
 def _first_documents(pieces: list[bytes], first: np.ndarray) -> np.ndarray:
@@ -176,11 +180,13 @@ def _pieces(docs: DataFrame) -> DataFrame:
             ids, places, found, hashed = [], [], [], []
             for doc_id, text, listed in zip(part.column(0).to_pylist(), part.column(1), part.column(2).to_pylist()):
                 data = text.as_buffer().to_pybytes()
-                for at in listed:
-                    begin = max(0, at - REACH)
+                for place in listed:
+                    # Where no other document has the half of the surroundings on one side, no match reaches past it.
+                    at = place >> 2
+                    begin = max(0, at - (REACH if place & 2 else HALF - 1))
                     ids.append(doc_id)
                     places.append(at)
-                    found.append(bytes([at - begin]) + data[begin:at + PASSAGE])
+                    found.append(bytes([at - begin]) + data[begin:at + ANCHOR + (REACH if place & 1 else HALF - 1)])
                     hashed.append(data[at:at + ANCHOR])
             anchor = _Hashes(np.frombuffer(b"".join(hashed), np.uint8))
             begins = np.arange(len(hashed)) * ANCHOR
@@ -192,9 +198,11 @@ def _pieces(docs: DataFrame) -> DataFrame:
 
 
 def _without(text: bytes, repeated: list[dict] | None) -> tuple[bytes, list[dict]]:
-    """The text without its repeated strings, and the spans removed."""
+    """The text without its repeated strings, and the spans removed. A negative ``at`` stands for the whole text."""
     if not repeated:
         return text, []
+    if repeated[0]["at"] < 0:
+        return b"", [{"start": 0, "end": len(text)}]
     at = np.array([r["at"] for r in repeated])
     bits = np.array([r["starts"] for r in repeated])
     row, start = np.nonzero(bits[:, None] >> np.arange(REACH + 1) & 1)
@@ -206,23 +214,34 @@ def _without(text: bytes, repeated: list[dict] | None) -> tuple[bytes, list[dict
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), [{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])]
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """The ids of documents whose whole text an earlier document has: nothing of them remains, so they need no search."""
+    digests = stored(texts.where(F.octet_length("text") >= PASSAGE).select("doc_id", F.sha2("text", 256).alias("digest")), "text-digests")
+    first = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-texts")
+    return stored(digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct(), "text-copies")
+
+
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)`` of every row.
 
     ``removed`` lists the byte spans taken out of the text's UTF-8 form, ``kept``
     is what remains, as bytes, since a span may begin within a character. Null
     texts count as empty. Rows without an id lose nothing, and nothing is
-    removed on their account. Rows that repeat an id count as one document.
+    removed on their account. Ids are taken to be unique.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     named = texts.where("doc_id IS NOT NULL")
+    copies = _copies(named)
+    named = named.join(copies, "doc_id", "left_anti")
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = (_anchor_table(named).groupBy(F.pmod(F.shiftright("key", 24), F.lit(parts)).alias("part"))
-              .applyInArrow(_shared_anchors, "doc_id long, at int").groupBy("doc_id").agg(F.collect_set("at").alias("anchors")))
+              .applyInArrow(_shared_anchors, "doc_id long, anchor long").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     pieces = _pieces(named.join(stored(shared, "shared-anchors"), "doc_id"))
     repeated = (pieces.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInArrow(_repeated, "doc_id long, at int, starts long")
                 .groupBy("doc_id").agg(F.collect_list(F.struct("at", "starts")).alias("repeated")))
+    all_of_it = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).cast("long").alias("starts")))
+    repeated = repeated.union(copies.select("doc_id", all_of_it))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1):

@@ -35,38 +35,50 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     group[0], group[n + 1] = -1, 0
     group = group.tolist()
     places = order.tolist()
-    members = {b + 1: places[b:e] for b, e in zip(begins.tolist(), ends.tolist())}
-    end_of = {b + 1: e + 1 for b, e in zip(begins.tolist(), ends.tolist())}
-    begin_at = {e + 1: b + 1 for b, e in zip(begins.tolist(), ends.tolist())}
+    members: list = [None] * (n + 2)  # by group; some may have left for another group since
+    end_of, begin_at = [0] * (n + 2), [0] * (n + 2)  # a group's end, and the group that ends at a place
+    for b, e in zip(begins.tolist(), ends.tolist()):
+        members[b + 1], end_of[b + 1], begin_at[e + 1] = places[b:e], e + 1, b + 1
     before = [0] * (n + 2)
 
+    def split(old: int, leaving: list[int]) -> None:
+        end = end_of[old]
+        new = end - len(leaving)
+        if new != old:  # else the whole group was extended alike
+            for j in leaving:
+                group[j] = new
+            members[new] = leaving
+            end_of[new] = end
+            end_of[old] = begin_at[end] = new
+            begin_at[new] = old
+
     upto = n + 1
     while upto > 1:
         start = begin_at[upto]
-        own = [i for i in members.pop(start) if group[i] == start]
-        own.sort()
+        own = members[start]
+        members[start] = None
+        if upto - start == 1:
+            i = own[0] if len(own) == 1 else next(i for i in own if group[i] == start)
+            j = i - 1
+            while group[j] >= start:
+                j = before[j]
+            before[i] = j
+            if j and end_of[group[j]] - group[j] > 1:
+                split(group[j], [j])
+            upto = start
+            continue
+        own = sorted(i for i in own if group[i] == start)
         for i in own:
             j = i - 1
             while group[j] >= start:
                 j = before[j]
             before[i] = j
-        extended = Counter([before[i] for i in own])
-        extended.pop(0, None)
-        if extended:
-            moved: dict[tuple[int, int], list[int]] = {}
-            for j, times in extended.items():
+        moved: dict[tuple[int, int], list[int]] = {}
+        for j, times in Counter([before[i] for i in own]).items():
+            if j:
                 moved.setdefault((-times, group[j]), []).append(j)
-            for key in sorted(moved):  # those extended most often first, to the far end of their group
-                old, leaving = key[1], moved[key]
-                end = end_of[old]
-                new = end - len(leaving)
-                if new == old:  # the whole group was extended alike
-                    continue
-                for j in leaving:
-                    group[j] = new
-                members[new] = leaving
-                end_of[new], begin_at[end] = end, new
-                end_of[old], begin_at[new] = new, old
+        for key in sorted(moved):  # those extended most often first, to the far end of their group
+            split(key[1], moved[key])
         upto = start
 
     result = [0] * (n + 1)
