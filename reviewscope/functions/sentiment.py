@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[a-z']+|[.!?,;]"
 # Polarity factor applied by a negator.
 NEGATION_FACTOR = -0.5
-# Upper bound on lexicon rows shipped with a query plan.
-MAX_LEXICON_WORDS = 100_000
 
 # Role codes per token.
 OTHER, SCORE, INTENSIFIER, NEGATOR = 0, 1, 2, 3
@@ -48,13 +46,11 @@ class Lexicon:
     negators: frozenset[str]
 
     @staticmethod
-    def from_table(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> "Lexicon":
-        """Read a (word, polarity, subjectivity, role, multiplier) table, refusing oversize ones."""
+    def from_table(lexicon: DataFrame) -> "Lexicon":
+        """Read a (word, polarity, subjectivity, role, multiplier) table."""
         rows = (lexicon.where(F.col("word").isNotNull())
                 .select("word", "role", "polarity", "subjectivity", "multiplier")
-                .limit(max_words + 1).collect())
-        if len(rows) > max_words:
-            raise ValueError(f"sentiment lexicon holds more than {max_words} words")
+                .collect())
         scores, intensifiers, negators = {}, {}, set()
         for r in rows:
             if r.role == "score" and r.polarity is not None and r.subjectivity is not None:

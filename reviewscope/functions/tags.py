@@ -20,7 +20,7 @@ UNICODE_WHITE_SPACE = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 _EDGE_WHITE_SPACE = rf"^[{UNICODE_WHITE_SPACE}]+|[{UNICODE_WHITE_SPACE}]+$"
-_ASCII_ONLY = r"^[\x{0000}-\x{007F}]*$"
+_NON_ASCII = r"[^\x{0000}-\x{007F}]"
 
 
 def empty_tags() -> Column:
@@ -43,7 +43,7 @@ def normalize_label(label: Column | str) -> Column:
 
 
 def is_ascii(value: Column | str) -> Column:
-    return _col(value).rlike(_ASCII_ONLY)
+    return ~_col(value).rlike(_NON_ASCII)
 
 
 def root_labels(paths: Column | str) -> Column:

@@ -73,7 +73,10 @@ def affinity_wide(affinity: DataFrame, tags: list[str]) -> DataFrame:
     """One row per (category, reviewerid) and one zero-filled count column per tag.
 
     ``tags`` fixes the columns (see ``tag_vocabulary``); giving them up front
-    spares Spark a job to discover pivot values and keeps the schema stable.
+    spares Spark a job to discover pivot values and keeps the schema stable. A
+    tag named like a key column gets the column ``tag_<name>``.
     """
-    wide = affinity.groupBy("category", "reviewerid").pivot("tag", tags).agg(F.sum("n"))
-    return wide.na.fill(0, subset=[c for c in wide.columns if c not in ("category", "reviewerid")])
+    keys = ["category", "reviewerid"]
+    column = F.when(F.col("tag").isin(keys), F.concat(F.lit("tag_"), "tag")).otherwise(F.col("tag"))
+    names = [f"tag_{t}" if t in keys else t for t in tags]
+    return affinity.withColumn("tag", column).groupBy(*keys).pivot("tag", names).agg(F.sum("n")).na.fill(0)

@@ -4,19 +4,14 @@
   standard error ``rsd``.
 * Polarity quantiles: Greenwald-Khanna (``percentile_approx``); every answer
   is a value of the data within ``1/accuracy`` rank error.
-* Heavy reviewers: mergeable Misra-Gries summaries. Each task counts its own
-  rows and keeps at most ``counters`` reviewers per category, lowering every
-  kept count by the (counters+1)-th largest one; summaries are added across
-  tasks. A merged estimate never exceeds the true count and falls short of it
-  by at most ``N / (counters + 1)``, where ``N`` is the category's row count.
-  Only the summaries are shuffled, never one row per reviewer.
+* Heavy reviewers: Spark's mergeable frequent-items sketch (``approx_top_k``),
+  one pass; only the sketches are shuffled, never one row per reviewer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,47 +39,16 @@ def approx_quantiles(scored: DataFrame, value_col: str = "polarity",
         "category", F.inline(F.arrays_zip(qs.alias("q"), F.col("values").alias(value_col))))
 
 
-_SUMMARY_SCHEMA = "category string, reviewerid string, weight long, total long"
-
-
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for pdf in batches:
-            vc = pdf.groupby(["category", "reviewerid"], sort=False).size()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.astype("int64").rename("weight").reset_index()
-        out = []
-        for category, group in counts.groupby("category", sort=False):
-            total = int(group["weight"].sum())
-            ordered = group.sort_values("weight", ascending=False)
-            cut = int(ordered["weight"].iloc[counters]) if len(ordered) > counters else 0
-            kept = ordered.head(counters).assign(weight=lambda d: d["weight"] - cut)
-            kept = kept[kept["weight"] > 0]
-            out.append(kept.assign(total=0))
-            out.append(pd.DataFrame({"category": [category], "reviewerid": [None],
-                                     "weight": [0], "total": [total]}))
-        yield pd.concat(out, ignore_index=True)[["category", "reviewerid", "weight", "total"]]
-    return summarize
-
-
-def approx_heavy_reviewers(reviews: DataFrame, share: float = 0.01,
-                           counters: int = 1000) -> DataFrame:
+def approx_heavy_reviewers(reviews: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """(category, reviewerid, est_reviews) for reviewers writing at least ``share`` of a category.
 
-    Every reviewer at or above the share is reported; the estimate is within
-    ``N / (counters + 1)`` of the true count, so nobody below
-    ``share - 1/(counters + 1)`` of the rows can appear.
+    At most ``1 / share`` reviewers can be that heavy, so twice as many
+    candidates are asked of a sketch that tracks ``tracked`` reviewers. With up
+    to that many in a category the counts are exact.
     """
-    keyed = reviews.where(F.col("reviewerID").isNotNull()).select(
-        "category", F.col("reviewerID").alias("reviewerid"))
-    summaries = keyed.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    totals = summaries.groupBy("category").agg(F.sum("total").alias("n_rows"))
-    estimates = (summaries.where(F.col("reviewerid").isNotNull())
-                 .groupBy("category", "reviewerid").agg(F.sum("weight").alias("est")))
-    slack = F.col("n_rows") / F.lit(counters + 1)
-    return (estimates.join(totals, "category")
-            .where(F.col("est") + slack >= F.lit(share) * F.col("n_rows"))
+    candidates = min(tracked, math.ceil(2 / share))
+    top = reviews.where(F.col("reviewerID").isNotNull()).groupBy("category").agg(
+        F.expr(f"approx_top_k(reviewerID, {candidates}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n_rows"))
+    return (top.select("category", "n_rows", F.inline("top").alias("reviewerid", "est"))
+            .where(F.col("est") >= F.lit(share) * F.col("n_rows"))
             .select("category", "reviewerid", F.col("est").cast("double").alias("est_reviews")))

@@ -82,9 +82,7 @@ def catalog_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_distinct_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     from reviewscope.functions.sentiment import with_sentiment
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = (S.reviews(spark, base_dir).where(F.col("reviewText").isNotNull()).select("reviewText")
-             .repartition(width, "reviewText").dropDuplicates(["reviewText"]))
+    texts = S.reviews(spark, base_dir).where(F.col("reviewText").isNotNull()).select("reviewText").distinct()
     return with_sentiment(texts, S.sentiment_lexicon(spark, base_dir))
 
 
@@ -116,13 +114,10 @@ def all_category_affinity_exact(spark: SparkSession, base_dir: str) -> DataFrame
     return A.all_category_affinity(S.reviews(spark, base_dir), _catalog(spark, base_dir), "exact")
 
 
-def affinity_wide(spark: SparkSession, base_dir: str, max_columns: int = 10_000) -> DataFrame:
+def affinity_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Affinity pivoted to one row per (category, reviewerid) and one count column per tag."""
     affinity = build_all_category_affinity(spark, base_dir)
-    tags = [r.tag for r in affinity.select("tag").distinct().orderBy("tag")
-            .limit(max_columns + 1).collect()]
-    if len(tags) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct tags; export the long form instead")
+    tags = [r.tag for r in affinity.select("tag").distinct().orderBy("tag").collect()]
     return A.affinity_wide(affinity, tags)
 
 

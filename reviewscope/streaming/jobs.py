@@ -30,11 +30,11 @@ from reviewscope.operators import ranking as R
 from reviewscope.schemas import PROFILE_COLUMNS, RANKING_REQUESTS, REVIEWS
 
 
-def _source(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int) -> DataFrame:
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing_dir))
+def _source(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -64,7 +64,7 @@ def latest_per_key(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
 # Ingest --------------------------------------------------------------------
 
 def ingest_reviews(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                   max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append usable lines to ``<out>/valid`` and the rest to ``<out>/quarantine``, unchanged.
 
     No line is dropped for being late: there is no watermark.
@@ -85,7 +85,7 @@ def ingest_reviews(spark: SparkSession, landing_dir: str, out_dir: str, checkpoi
 # Sentiment -----------------------------------------------------------------
 
 def score_reviews(spark: SparkSession, landing_dir: str, lexicon: DataFrame, out_dir: str,
-                  checkpoint: str, max_files_per_trigger: int = 1,
+                  checkpoint: str, max_files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Append every arriving line, enriched as the per-review table, to a Parquet file sink."""
     scored = P.scored_reviews(_source(spark, landing_dir, REVIEWS, max_files_per_trigger),
@@ -97,7 +97,7 @@ def score_reviews(spark: SparkSession, landing_dir: str, lexicon: DataFrame, out
 # Profiles ------------------------------------------------------------------
 
 def maintain_profiles(spark: SparkSession, landing_dir: str, lexicon: DataFrame, out_dir: str,
-                      checkpoint: str, max_files_per_trigger: int = 1,
+                      checkpoint: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Keep per-category reviewer profiles current; see ``published_profiles``."""
     keys = ["category", "reviewerid"]
@@ -120,7 +120,7 @@ def published_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
 # Affinity ------------------------------------------------------------------
 
 def maintain_affinity(spark: SparkSession, landing_dir: str, member_tags_path: str, out_dir: str,
-                      checkpoint: str, max_files_per_trigger: int = 1,
+                      checkpoint: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Keep affinity counts current against a fixed table of member-product tags.
 
@@ -171,7 +171,7 @@ def precompute_rankings(catalog: DataFrame, affinity: DataFrame, reviews: DataFr
 
 
 def answer_request_stream(spark: SparkSession, landing_dir: str, rankings_dir: str, out_dir: str,
-                          checkpoint: str, max_files_per_trigger: int = 1,
+                          checkpoint: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Answer each request id once from precomputed rankings.
 

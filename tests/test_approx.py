@@ -44,7 +44,7 @@ def test_heavy_reviewers_bounds(spark):
 def test_heavy_reviewers_with_few_counters(spark):
     df = _skewed(spark)
     got = {(r.category, r.reviewerid): r.est_reviews
-           for r in AP.approx_heavy_reviewers(df, share=0.05, counters=50).collect()}
+           for r in AP.approx_heavy_reviewers(df, share=0.05, tracked=500).collect()}
     assert ("a", "HOT") in got and ("b", "HOT") in got and ("a", "WARM") in got
 
 

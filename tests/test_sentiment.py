@@ -34,8 +34,3 @@ def test_case_does_not_matter(spark):
     df = spark.createDataFrame([(t,) for t in texts], "reviewText string")
     rows = with_sentiment(df, fixtures.lexicon(spark)).collect()
     assert rows[0].polarity == rows[1].polarity and rows[0].subjectivity == rows[1].subjectivity
-
-
-def test_oversized_lexicon_is_refused(spark):
-    with pytest.raises(ValueError):
-        Lexicon.from_table(fixtures.lexicon(spark), max_words=3)
