@@ -7,16 +7,11 @@ by that vector, compared element by element with larger first, then by
 reviewer id; the first ``k`` win. Sums play no part: ``[3, 0]`` beats ``[2, 9]``.
 
 Products sharing a rank key share a ranking, so rankings are computed once per
-distinct ``(category, rank_key)`` and joined back to products. The plan folds
-each reviewer's long affinity rows into one ``map<tag, n>``, pairs it with the
-category's rank keys, and keeps the top ``k`` per key with ``row_number``
-under a window limit. Spark applies that limit inside each task before the
-shuffle, so only ``k`` rows per key and task move, however large the
-category. Before pairing, reviewers that cannot reach a key's top ``k`` are
-pruned exactly (see ``_candidate_pairs``). The rank keys that still need
-every candidate are broadcast when their count is under a checked bound;
-beyond it both sides are salted on a reviewer hash instead, which keeps a big
-category from landing in one task.
+distinct ``(category, rank_key)`` and joined back to products. A reviewer is
+compared with a key only if they can reach its top ``k`` (see
+``candidate_pairs``), so the work follows the number of keys times ``k``, not
+keys times reviewers. ``row_number`` under a window limit then keeps the top
+``k`` per key; Spark applies that limit inside each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -28,23 +23,15 @@ from reviewscope.functions import tags as T
 from reviewscope.operators.profiles import rating_measures
 
 DEFAULT_K = 100
-# Rank keys are broadcast to every task only up to this many rows.
-MAX_BROADCAST_KEYS = 50_000
-# Salt buckets used when there are too many rank keys to broadcast.
-DEFAULT_SALT_BUCKETS = 64
 
 
 def reviewer_count_maps(affinity: DataFrame) -> DataFrame:
     """(category, reviewerid, counts): a reviewer's affinity rows folded into one map.
 
     Each map holds one entry per distinct tag of the reviewer, bounded by the
-    tag vocabulary of the category. The rows are hash-partitioned on the
-    grouping keys at the configured shuffle width: pairing a reviewer with
-    every rank key multiplies the work after this step, so adaptive execution
-    must not fold these (small) partitions into one task.
+    tag vocabulary of the category.
     """
-    width = int(affinity.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return affinity.repartition(width, "category", "reviewerid").groupBy("category", "reviewerid").agg(
+    return affinity.groupBy("category", "reviewerid").agg(
         F.map_from_entries(F.collect_list(F.struct("tag", "n"))).alias("tag_counts"))
 
 
@@ -62,90 +49,77 @@ def single_rank_key(catalog: DataFrame) -> DataFrame:
             .agg(F.min(T.rank_key("categories")).alias("rank_key")))
 
 
-def _pair_with_keys(maps: DataFrame, keys: DataFrame, broadcast_keys: bool | None,
-                    salt_buckets: int) -> DataFrame:
-    if broadcast_keys is None:
-        broadcast_keys = keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS
-    if broadcast_keys:
-        return maps.join(F.broadcast(keys), "category")
-    salted_maps = maps.withColumn("salt", F.pmod(F.xxhash64("reviewerid"), F.lit(salt_buckets)))
-    salted_keys = keys.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_maps.join(salted_keys, ["category", "salt"]).drop("salt")
+def tag_leaders(affinity: DataFrame, k: int) -> DataFrame:
+    """(category, tag, reviewerid, holders): the ``k`` highest counts of each tag, ties at the cut included.
 
+    ``holders`` is the number of leaders of the tag; it is below ``k`` only
+    when fewer than ``k`` reviewers hold the tag at all.
+    """
+    tag = Window.partitionBy("category", "tag")
+    leaders = affinity.withColumn("place", F.rank().over(tag.orderBy(F.col("n").desc()))).where(F.col("place") <= k)
+    return leaders.select("category", "tag", "reviewerid", F.count(F.lit(1)).over(tag).alias("holders"))
 
-def first_tag_thresholds(affinity: DataFrame, k: int) -> DataFrame:
-    """(category, tag, threshold): the k-th largest count of ``tag`` among the category's reviewers.
 
-    Only (category, tag) pairs with at least ``k`` reviewers appear. A window
-    limit keeps at most ``k`` rows per pair and task before the shuffle, so a
-    tag held by every reviewer of a big category costs little.
-    """
-    order = Window.partitionBy("category", "tag").orderBy(F.col("n").desc())
-    top = affinity.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k)
-    return (top.groupBy("category", "tag")
-            .agg(F.min("n").alias("threshold"), F.count(F.lit(1)).alias("held"))
-            .where(F.col("held") >= k).select("category", "tag", "threshold"))
-
-
-def _candidate_pairs(affinity: DataFrame, maps: DataFrame, keys: DataFrame, k: int,
-                     broadcast_keys: bool | None, salt_buckets: int) -> DataFrame:
-    """(category, rank_key, reviewerid, tag_counts) for every reviewer that can make a key's top k.
-
-    Exact pruning: when at least ``k`` reviewers hold the key's first tag,
-    anyone whose count for it is below the k-th largest is beaten by ``k``
-    others on the first element, so only reviewers at or above that threshold
-    (ties included) are paired with the key, straight from the affinity rows
-    of that tag. Keys whose first tag has fewer than ``k`` reviewers need the
-    zero-count reviewers too and are paired with every candidate.
-    """
-    keyed = keys.withColumn("first_tag", F.get("rank_key", 0)).join(
-        first_tag_thresholds(affinity, k).withColumnRenamed("tag", "first_tag"),
-        ["category", "first_tag"], "left")
-    pruned_keys = keyed.where(F.col("threshold").isNotNull())
-    full_keys = keyed.where(F.col("threshold").isNull()).select("category", "rank_key")
-    leaders = (affinity.withColumnRenamed("tag", "first_tag")
-               .join(pruned_keys, ["category", "first_tag"])
-               .where(F.col("n") >= F.col("threshold"))
-               .select("category", "rank_key", "reviewerid")
-               .join(maps, ["category", "reviewerid"]))
-    everyone = _pair_with_keys(maps, full_keys, broadcast_keys, salt_buckets)
-    cols = ["category", "rank_key", "reviewerid", "tag_counts"]
-    return leaders.select(*cols).unionByName(everyone.select(*cols))
-
-
-def rank_reviewers(affinity: DataFrame, keys: DataFrame, k: int = DEFAULT_K,
-                   broadcast_keys: bool | None = None,
-                   salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                   prune: bool | None = None) -> DataFrame:
-    """(category, rank_key, rank, reviewerid, counts): top ``k`` candidates per rank key.
+def candidate_pairs(affinity: DataFrame, keys: DataFrame, k: int) -> DataFrame:
+    """(category, rank_key, reviewerid, counts) for every reviewer that can make a key's top ``k``.
 
-    ``keys`` holds (category, rank_key). Every reviewer in the category's
-    affinity is a candidate, even with zero on every key tag; reviewers that
-    provably cannot reach the top ``k`` are pruned before pairing. Pass
-    ``broadcast_keys=True`` only when ``keys`` is known to be small (e.g. one
-    requested product); by default the bound is checked. Pruning pays off when
-    many keys share first tags (thresholds are computed once per tag); for a
-    single key it costs as much as it saves, so by default it is used only
-    when ``broadcast_keys`` is not forced.
+    Take a reviewer of the top ``k`` and the first key tag they hold. Whoever
+    has a larger count for that tag, or any count for an earlier one, is ahead
+    of them. So they lead that tag, and no earlier tag has ``k`` holders. A
+    reviewer who holds no key tag is behind everyone with a lower id, so they
+    are among the category's ``k`` lowest ids. Each reviewer is paired with a
+    key at the first tag they hold, hence once.
     """
-    keys = keys.select("category", "rank_key").distinct()
-    maps = reviewer_count_maps(affinity)
-    if prune is None:
-        prune = broadcast_keys is not True
-    if prune:
-        pairs = _candidate_pairs(affinity, maps, keys, k, broadcast_keys, salt_buckets)
-    else:
-        pairs = _pair_with_keys(maps, keys, broadcast_keys, salt_buckets)
-    counts = F.transform("rank_key", lambda t: F.coalesce(
+    leaders = tag_leaders(affinity, k)
+    holders = leaders.select("category", "tag", "holders").distinct()
+    before = Window.partitionBy("category", "rank_key").orderBy("pos").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow - 1)
+    key_tags = (keys.select("category", "rank_key", F.posexplode("rank_key").alias("pos", "tag"))
+                .join(holders, ["category", "tag"])
+                .withColumn("filled", F.coalesce(F.max("holders").over(before) >= k, F.lit(False)))
+                .where(~F.col("filled")))
+    by_tag = key_tags.join(leaders.drop("holders"), ["category", "tag"]).select(
+        "category", "rank_key", "pos", "reviewerid")
+
+    lowest = Window.partitionBy("category").orderBy("reviewerid")
+    first_ids = (affinity.select("category", "reviewerid").distinct()
+                 .withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= k))
+    by_id = keys.join(first_ids, "category").select(
+        "category", "rank_key", F.size("rank_key").alias("pos"), "reviewerid")
+
+    counted = by_tag.unionByName(by_id).join(reviewer_count_maps(affinity), ["category", "reviewerid"]).select(
+        "category", "rank_key", "pos", "reviewerid", _key_counts().alias("counts"))
+    return counted.where(~F.exists(F.slice("counts", F.lit(1), F.col("pos")), lambda n: n > 0)).drop("pos")
+
+
+def _key_counts():
+    return F.transform("rank_key", lambda t: F.coalesce(
         F.try_element_at(F.col("tag_counts"), t), F.lit(0).cast("bigint")))
+
+
+def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("category", "rank_key").orderBy(
         F.col("counts").desc(), F.col("reviewerid").asc())
-    return (pairs.select("category", "rank_key", "reviewerid", counts.alias("counts"))
-            .withColumn("rank", F.row_number().over(order))
+    return (pairs.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
             .select("category", "rank_key", "rank", "reviewerid", "counts"))
 
 
+def rank_reviewers(affinity: DataFrame, keys: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """(category, rank_key, rank, reviewerid, counts): top ``k`` candidates per rank key.
+
+    ``keys`` holds (category, rank_key). Every reviewer in the category's
+    affinity is a candidate, even with zero on every key tag.
+    """
+    return _top_k(candidate_pairs(affinity, keys.select("category", "rank_key").distinct(), k), k)
+
+
+def rank_for_one_key(affinity: DataFrame, key: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """As ``rank_reviewers`` for the one-row ``key``: one pass over the category's reviewers."""
+    pairs = reviewer_count_maps(affinity).join(F.broadcast(key), "category")
+    return _top_k(pairs.select("category", "rank_key", "reviewerid", _key_counts().alias("counts")), k)
+
+
 def top_reviewers_all_products(catalog: DataFrame, affinity: DataFrame,
                                k: int = DEFAULT_K) -> DataFrame:
     """Top ``k`` reviewers for every (category, productid, rank_key) of the catalog."""
@@ -170,7 +144,7 @@ def top_reviewers_for_product(catalog: DataFrame, affinity: DataFrame, target: D
                               k: int = DEFAULT_K) -> DataFrame:
     """(rank, reviewerid, counts) for the product in the one-row ``target`` (category, productid)."""
     key = target_rank_key(catalog, target)
-    return rank_reviewers(affinity, key, k, broadcast_keys=True).select("rank", "reviewerid", "counts")
+    return rank_for_one_key(affinity, key, k).select("rank", "reviewerid", "counts")
 
 
 def recommend_for_product(catalog: DataFrame, affinity: DataFrame, reviews: DataFrame,
@@ -181,7 +155,7 @@ def recommend_for_product(catalog: DataFrame, affinity: DataFrame, reviews: Data
     Rating measures are computed only for the (at most ``k``) chosen
     reviewers, whose ids are broadcast into the review scan.
     """
-    ranked = rank_reviewers(affinity, target_rank_key(catalog, target), k, broadcast_keys=True)
+    ranked = rank_for_one_key(affinity, target_rank_key(catalog, target), k)
     chosen = F.broadcast(ranked.select("category", F.col("reviewerid").alias("reviewerID")))
     measures = rating_measures(reviews.join(chosen, ["category", "reviewerID"], "left_semi"))
     answers = (ranked.select("category", "rank", "reviewerid")
@@ -208,11 +182,11 @@ def answer_requests(requests: DataFrame, catalog: DataFrame, affinity: DataFrame
     chosen_reviews = reviews.join(
         chosen.withColumnRenamed("reviewerid", "reviewerID"), ["category", "reviewerID"], "left_semi")
     measures = rating_measures(chosen_reviews)
-    answers = (request_keys.join(ranked, ["category", "rank_key"])
-               .join(measures, ["category", "reviewerid"])
-               .withColumn("avg_helpful", F.try_divide(F.col("helpful"), F.col("count"))))
-    position = Window.partitionBy("request_id").orderBy(F.col("count").asc(), F.col("reviewerid").asc())
-    return answers.withColumn("position", F.row_number().over(position)).select(
+    position = Window.partitionBy("category", "rank_key").orderBy(F.col("count").asc(), F.col("reviewerid").asc())
+    rankings = (ranked.join(measures, ["category", "reviewerid"])
+                .withColumn("avg_helpful", F.try_divide(F.col("helpful"), F.col("count")))
+                .withColumn("position", F.row_number().over(position)))
+    return request_keys.join(rankings, ["category", "rank_key"]).select(
         "request_id", "rank", "reviewerid", "avg_star", "count", "avg_helpful", "position")
 
 

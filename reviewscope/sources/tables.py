@@ -27,19 +27,6 @@ def reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "reviews")
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
-
-    For CPU-heavy per-row work (text scoring) on an input that arrives as a
-    few unsplittable files. A large input already has many more partitions
-    than cores and is returned unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def product_meta(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "product_meta")
 

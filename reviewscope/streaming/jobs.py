@@ -164,9 +164,11 @@ def precompute_rankings(catalog: DataFrame, affinity: DataFrame, reviews: DataFr
     chosen = ranked.select("category", F.col("reviewerid").alias("reviewerID")).distinct()
     from reviewscope.operators.profiles import rating_measures
     measures = rating_measures(reviews.join(chosen, ["category", "reviewerID"], "left_semi"))
+    position = Window.partitionBy("category", "rank_key").orderBy(F.col("count").asc(), F.col("reviewerid").asc())
     (ranked.join(measures, ["category", "reviewerid"])
      .withColumn("avg_helpful", F.try_divide(F.col("helpful"), F.col("count")))
-     .select("category", "rank_key", "rank", "reviewerid", "avg_star", "count", "avg_helpful")
+     .withColumn("position", F.row_number().over(position))
+     .select("category", "rank_key", "rank", "reviewerid", "avg_star", "avg_helpful", "position")
      .write.mode("overwrite").parquet(f"{out}/rankings"))
 
 
@@ -188,9 +190,7 @@ def answer_request_stream(spark: SparkSession, landing_dir: str, rankings_dir: s
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         keyed = batch.join(product_keys, ["category", "productid"])
-        answers = keyed.join(rankings, ["category", "rank_key"])
-        position = Window.partitionBy("request_id").orderBy(F.col("count").asc(), F.col("reviewerid").asc())
-        answers = answers.withColumn("position", F.row_number().over(position)).select(
+        answers = keyed.join(rankings, ["category", "rank_key"]).select(
             "request_id", "rank", "reviewerid", "avg_star", "avg_helpful", "position")
         answers.write.mode("overwrite").parquet(_batch_dir(f"{out}/answers", batch_id))
         answered = answers.select("request_id").distinct()

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewscope.operators import ranking as R
 from reviewscope.plans import jobs
@@ -34,18 +33,37 @@ def test_pruned_ranking_equals_brute_force(spark, data_root, k):
     assert pruned == expected
 
 
-def test_thresholds_exist_for_common_tags(spark, data_root):
-    base = os.path.join(data_root, "sf0.01")
-    thresholds = R.first_tag_thresholds(jobs.build_all_category_affinity(spark, base), 100)
-    assert thresholds.where(F.col("threshold") >= 1).count() > 0
+def test_rare_tags_ties_and_unheld_tags(spark):
+    # Made-up counts: "rare" has one holder, "tied" is held equally by all, nobody holds "none".
+    rows = [("c", f"r{i:02d}", "tied", 1) for i in range(12)]
+    rows += [("c", "r07", "rare", 2)] + [("c", f"r{i:02d}", "common", i % 5 + 1) for i in range(3, 12)]
+    affinity = spark.createDataFrame(rows, "category string, reviewerid string, tag string, n bigint")
+    keys = [("c", key) for key in (["rare", "common"], ["none"], ["none", "rare"], ["rare", "tied", "common"],
+                                   ["tied", "common"], ["common", "none"])]
+    key_rows = spark.createDataFrame(keys, "category string, rank_key array<string>")
+    for k in (1, 2, 4, 20):
+        got = {(r.category, tuple(r.rank_key), r.rank, r.reviewerid)
+               for r in R.rank_reviewers(affinity, key_rows, k).collect()}
+        assert got == brute_force(affinity.collect(), keys, k)
+
+
+def test_planning_runs_no_job(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    jobs.build_product_catalog(spark, base)
+    spark.sparkContext.setJobGroup("plan-only", "building a ranking plan")
+    try:
+        jobs.top_reviewers_all_products(spark, base)
+        jobs.serve_ranking_requests(spark, base)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan-only")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 @pytest.mark.parametrize("k", [2, 25])
-def test_pruned_and_full_rankings_agree(spark, data_root, k):
+def test_ranking_of_odd_tables_equals_brute_force(spark, data_root, k):
     base = os.path.join(data_root, "odd")
-    catalog = jobs.build_product_catalog(spark, base)
     affinity = jobs.build_all_category_affinity(spark, base)
-    keys = R.product_rank_keys(catalog).select("category", "rank_key").distinct()
-    pruned = R.rank_reviewers(affinity, keys, k, prune=True).collect()
-    full = R.rank_reviewers(affinity, keys, k, prune=False).collect()
-    assert sorted(map(tuple, pruned)) == sorted(map(tuple, full))
+    keys = R.product_rank_keys(jobs.build_product_catalog(spark, base)).select("category", "rank_key").distinct()
+    got = {(r.category, tuple(r.rank_key), r.rank, r.reviewerid)
+           for r in R.rank_reviewers(affinity, keys, k).collect()}
+    assert got == brute_force(affinity.collect(), [(r.category, r.rank_key) for r in keys.collect()], k)
