@@ -44,28 +44,34 @@ def repeated_review_report(reviews: DataFrame) -> DataFrame:
 
     Step one counts a 64-bit fingerprint of each line, which moves eight bytes
     per line. Only lines whose fingerprint repeats go on to the exact grouping
-    on the full columns, which also discards fingerprint collisions.
+    on the full columns, which also discards fingerprint collisions. That
+    grouping keeps the fingerprint as a key, so it reuses the join's
+    partitioning and text moves at most once.
     """
     lines = reviews.select(*REVIEW_LINE_COLUMNS, "ingest_time").withColumn(
         "fingerprint", F.xxhash64(*REVIEW_LINE_COLUMNS))
     repeated = (lines.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("c"))
                 .where(F.col("c") > 1).select("fingerprint"))
     candidates = lines.join(repeated, "fingerprint", "left_semi")
-    return (candidates.groupBy(*REVIEW_LINE_COLUMNS)
+    return (candidates.groupBy("fingerprint", *REVIEW_LINE_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("ingest_time").alias("arrivals"))
-            .where(F.col("copies") > 1))
+            .where(F.col("copies") > 1).drop("fingerprint"))
+
+
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """(category, id, n) for values of ``key`` that are null or repeated within a category."""
+    return (df.groupBy("category", F.col(key).alias("id"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("id").isNull() | (F.col("n") > 1)))
 
 
 def primary_key_violations(catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     """(table_name, category, id, n) for ids that are null or repeated within a category."""
-    def violations(df: DataFrame, table: str, key: str) -> DataFrame:
-        return (df.groupBy("category", F.col(key).alias("id"))
-                .agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("id").isNull() | (F.col("n") > 1))
-                .select(F.lit(table).alias("table_name"), "category", "id", "n"))
-    return violations(catalog, "products", "productid").unionByName(
-        violations(profiles, "profiles", "reviewerid"))
+    columns = ["table_name", "category", "id", "n"]
+    products = repeated_keys(catalog, "productid").withColumn("table_name", F.lit("products"))
+    reviewers = repeated_keys(profiles, "reviewerid").withColumn("table_name", F.lit("profiles"))
+    return products.select(*columns).unionByName(reviewers.select(*columns))
 
 
 def orphan_reviews(reviews: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -157,7 +157,11 @@ def recommend_for_product(catalog: DataFrame, affinity: DataFrame, reviews: Data
     """
     ranked = rank_for_one_key(affinity, target_rank_key(catalog, target), k)
     chosen = F.broadcast(ranked.select("category", F.col("reviewerid").alias("reviewerID")))
-    measures = rating_measures(reviews.join(chosen, ["category", "reviewerID"], "left_semi"))
+    return with_measures(ranked, rating_measures(reviews.join(chosen, ["category", "reviewerID"], "left_semi")))
+
+
+def with_measures(ranked: DataFrame, measures: DataFrame) -> DataFrame:
+    """The reviewers ranked for one product with their rating measures and position."""
     answers = (ranked.select("category", "rank", "reviewerid")
                .join(measures, ["category", "reviewerid"])
                .withColumn("avg_helpful", F.try_divide(F.col("helpful"), F.col("count"))))
@@ -190,6 +194,44 @@ def answer_requests(requests: DataFrame, catalog: DataFrame, affinity: DataFrame
         "request_id", "rank", "reviewerid", "avg_star", "count", "avg_helpful", "position")
 
 
+def rank_stability(catalog: DataFrame, before: DataFrame, after: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """How many of each product's top ``k`` under affinity ``before`` stay under affinity ``after``."""
+    products = product_rank_keys(catalog)
+    key = ["category", "rank_key"]
+    old = rank_reviewers(before, products, k).select(*key, "reviewerid", F.col("rank").alias("old"))
+    new = rank_reviewers(after, products, k).select(*key, "reviewerid", F.col("rank").alias("new"))
+    counts = old.join(new, [*key, "reviewerid"], "full").groupBy(*key).agg(
+        F.count("old").alias("ranked_before"), F.count("new").alias("ranked_after"),
+        F.count(F.col("old") + F.col("new")).alias("stayed"))
+    return products.join(counts.where("ranked_after > 0"), key).select(
+        "category", "productid", "rank_key", "ranked_before", "ranked_after", "stayed")
+
+
+def backtest(reviews: DataFrame, catalog: DataFrame, affinity: DataFrame, since, k: int = DEFAULT_K) -> DataFrame:
+    """Per category: how many first reviews of a product from ``since`` on its ranking foretold.
+
+    ``affinity`` comes from the reviews before ``since``. ``chance_hits`` is
+    what ``k`` reviewers drawn at random from the candidates would hit.
+    """
+    products = product_rank_keys(catalog)
+    pair = ["category", "reviewerid", "productid"]
+    new_pairs = (reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull())
+                 .groupBy("category", F.col("reviewerID").alias("reviewerid"), F.col("asin").alias("productid"))
+                 .agg(F.min("ingest_time").alias("first")).where(F.col("first") >= since)
+                 .join(products, ["category", "productid"]))
+    candidates = affinity.select("category", "reviewerid").distinct()
+    ranked = rank_reviewers(affinity, products, k).select("category", "rank_key", "reviewerid", "rank")
+    judged = (new_pairs.join(candidates.withColumn("known", F.lit(1)), ["category", "reviewerid"], "left")
+              .join(ranked, ["category", "rank_key", "reviewerid"], "left")
+              .groupBy(*pair).agg(F.max("known").alias("known"), F.max("rank").alias("rank")))
+    totals = judged.groupBy("category").agg(
+        F.count(F.lit(1)).alias("new_pairs"), F.count("known").alias("known_pairs"), F.count("rank").alias("hits"))
+    sizes = candidates.groupBy("category").agg(F.count(F.lit(1)).alias("size"))
+    chance = F.col("known_pairs") * F.least(F.lit(1.0), F.lit(float(k)) / F.col("size"))
+    return totals.join(sizes, "category", "left").select(
+        "category", "new_pairs", "known_pairs", "hits", F.coalesce(chance, F.lit(0.0)).alias("chance_hits"))
+
+
 def unanswered_requests(requests: DataFrame, catalog: DataFrame, affinity: DataFrame) -> DataFrame:
     """Distinct request ids that get no ranking rows, with their category and product.
 

@@ -9,6 +9,8 @@ category's catalog holding at least two distinct tags, chosen inside the plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from reviewscope.session import run_scoped_dir
 from reviewscope.sources import tables as S
 
 DEFAULT_CATEGORY = "books"
+# Rankings are compared before and after this instant.
+SPLIT_TIME = dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,9 +115,9 @@ def all_category_affinity_exact(spark: SparkSession, base_dir: str) -> DataFrame
 
 def affinity_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Affinity pivoted to one row per (category, reviewerid) and one count column per tag."""
-    affinity = build_all_category_affinity(spark, base_dir)
-    tags = [r.tag for r in affinity.select("tag").distinct().orderBy("tag").collect()]
-    return A.affinity_wide(affinity, tags)
+    members = A.member_product_tags(_catalog(spark, base_dir))
+    tags = [r.tag for r in members.select("tag").distinct().orderBy("tag").collect()]
+    return A.affinity_wide(build_all_category_affinity(spark, base_dir), tags)
 
 
 def reviewer_tag_lists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,6 +202,20 @@ def unanswered_ranking_requests(spark: SparkSession, base_dir: str) -> DataFrame
                                  A.all_category_affinity(reviews, catalog))
 
 
+def reviewer_rank_stability(spark: SparkSession, base_dir: str, since: dt.datetime = SPLIT_TIME) -> DataFrame:
+    """How many of each product's top reviewers stay once the reviews that landed from ``since`` on are added."""
+    reviews, catalog = S.reviews(spark, base_dir), _catalog(spark, base_dir)
+    before = A.all_category_affinity(reviews.where(F.col("ingest_time") < F.lit(since)), catalog)
+    return R.rank_stability(catalog, before, A.all_category_affinity(reviews, catalog))
+
+
+def backtest_rankings(spark: SparkSession, base_dir: str, since: dt.datetime = SPLIT_TIME) -> DataFrame:
+    """Whether rankings built before ``since`` foretell who reviews a product afterwards."""
+    reviews, catalog = S.reviews(spark, base_dir), _catalog(spark, base_dir)
+    known = A.all_category_affinity(reviews.where(F.col("ingest_time") < F.lit(since)), catalog)
+    return R.backtest(reviews, catalog, known, F.lit(since))
+
+
 # Quality and reports -------------------------------------------------------
 
 def review_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 A refresh rebuilds the catalog, reviewer profiles and affinity of every
 category in ``category_stems`` and publishes them as three tables partitioned
-by category. Work is done in *waves* of categories; each wave computes the
-three tables for its categories in one job each (filters reach the scans),
-checks keys, publishes, and only then appends its categories to the run's
-ledger. A restarted run with the same ``run_id`` skips categories already in
-the ledger, so nothing is published twice and finished work is not redone;
-a wave cut short is simply redone, and since publishing replaces whole
-category partitions the result is the same as one uninterrupted run.
+by category. Work is done in *waves* of categories (filters reach the scans).
+As soon as one table of a wave is published, its categories are entered in the
+run's ledger. A restarted run with the same ``run_id`` skips what the ledger
+lists, so finished work is neither redone nor rewritten; since publishing
+replaces whole category partitions, the result is that of one uninterrupted
+run. The next scheduled refresh takes a new ``run_id`` and rebuilds everything.
 """
 
 from __future__ import annotations
@@ -22,71 +21,63 @@ from reviewscope.operators import affinity as A
 from reviewscope.operators import catalog as C
 from reviewscope.operators import profiles as P
 from reviewscope.operators import quality as Q
+from reviewscope.session import run_scoped_dir
 from reviewscope.sources import tables as S
 from reviewscope.sources.publish import path_exists, publish_by_category
 
-LEDGER_SCHEMA = ("run_id string, category string, catalog_rows bigint, profile_rows bigint, "
-                 "affinity_rows bigint, finished_at timestamp")
+LEDGER_SCHEMA = "run_id string, table_name string, category string, rows bigint, finished_at timestamp"
+TABLES = ("catalog", "profiles", "affinity")
 
 
-def _finished(spark: SparkSession, ledger: str, run_id: str) -> DataFrame | None:
-    if not path_exists(spark, ledger):
-        return None
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("run_id") == run_id)
+def _ledger(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
 
 
 def refresh_all_categories(spark: SparkSession, base_dir: str, out_dir: str, run_id: str,
-                           wave_size: int = 8, stop_after_waves: int | None = None) -> DataFrame:
-    """Rebuild and publish catalog, profiles and affinity; return rows published per category.
-
-    ``stop_after_waves`` ends the run early (used to exercise restarts).
-    """
+                           wave_size: int = 8) -> DataFrame:
+    """Rebuild and publish catalog, profiles and affinity; return rows published per category."""
     out = out_dir.rstrip("/")
     ledger = f"{out}/_ledger"
     stems = S.category_stems(spark, base_dir)
     scope = sorted(r.category for r in stems.select("category").distinct().collect())
-    finished = _finished(spark, ledger, run_id)
-    done = set() if finished is None else {r.category for r in finished.select("category").collect()}
-    todo = [c for c in scope if c not in done]
+    done = {(r.table_name, r.category) for r in _ledger(spark, ledger, run_id).collect()}
+    todo = [c for c in scope if any((t, c) not in done for t in TABLES)]
 
-    reviews = S.reviews(spark, base_dir)
-    product_meta = S.product_meta(spark, base_dir)
     lexicon = S.sentiment_lexicon(spark, base_dir)
-    for wave_no, start in enumerate(range(0, len(todo), wave_size)):
-        if stop_after_waves is not None and wave_no >= stop_after_waves:
-            break
-        wave = todo[start:start + wave_size]
-        in_wave = F.col("category").isin(wave)
-        wave_reviews = reviews.where(in_wave)
-        catalog = C.build_product_catalog(product_meta.where(in_wave))
-        profiles = P.build_reviewer_profiles(wave_reviews, lexicon)
-        affinity = A.all_category_affinity(wave_reviews, catalog)
-
-        violations = Q.primary_key_violations(catalog, profiles)
-        bad_profiles = violations.where(F.col("table_name") == "profiles").limit(1).collect()
-        if bad_profiles:
-            raise ValueError(f"reviewer profiles repeat a key: {bad_profiles[0]}")
-        publish_by_category(violations.where(F.col("table_name") == "products").drop("table_name"),
-                            f"{out}/_key_report", wave)
-
-        catalog_rows = publish_by_category(catalog, f"{out}/catalog", wave)
-        profile_rows = publish_by_category(profiles, f"{out}/profiles", wave)
-        affinity_rows = publish_by_category(affinity, f"{out}/affinity", wave)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entries = [(run_id, c, catalog_rows[c], profile_rows[c], affinity_rows[c], now) for c in wave]
-        spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
-
-    finished = _finished(spark, ledger, run_id)
-    counts = (finished.groupBy("category").agg(
-        F.max("catalog_rows").alias("catalog_rows"), F.max("profile_rows").alias("profile_rows"),
-        F.max("affinity_rows").alias("affinity_rows"))
-        if finished is not None else spark.createDataFrame(
-            [], "category string, catalog_rows bigint, profile_rows bigint, affinity_rows bigint"))
+    for start in range(0, len(todo), wave_size):
+        for table in TABLES:
+            wave = [c for c in todo[start:start + wave_size] if (table, c) not in done]
+            if not wave:
+                continue
+            in_wave = F.col("category").isin(wave)
+            reviews = S.reviews(spark, base_dir).where(in_wave)
+            catalog = C.build_product_catalog(S.product_meta(spark, base_dir).where(in_wave))
+            if table == "catalog":
+                rows = catalog
+                publish_by_category(Q.repeated_keys(catalog, "productid"), f"{out}/_key_report", wave)
+            elif table == "profiles":
+                rows = P.build_reviewer_profiles(reviews, lexicon)
+                bad = Q.repeated_keys(rows, "reviewerid").limit(1).collect()
+                if bad:
+                    raise ValueError(f"reviewer profiles repeat a key: {bad[0]}")
+            else:
+                rows = A.all_category_affinity(reviews, catalog)
+            counts = publish_by_category(rows, f"{out}/{table}", wave)
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            entries = [(run_id, table, c, counts[c], now) for c in wave]
+            spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
+
+    def published(table: str):
+        return F.max(F.when(F.col("table_name") == table, F.col("rows")))
+
+    counts = _ledger(spark, ledger, run_id).groupBy("category").agg(
+        published("catalog").alias("catalog_rows"), published("profiles").alias("profile_rows"),
+        published("affinity").alias("affinity_rows"))
     return stems.select("category").distinct().join(counts, "category", "left")
 
 
-def refresh_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                run_id: str = "refresh") -> DataFrame:
-    """Run a refresh into ``out_dir`` (by default a fresh folder under the shared checkpoint folder)."""
-    from reviewscope.session import run_scoped_dir
-    return refresh_all_categories(spark, base_dir, out_dir or run_scoped_dir(spark, "serving"), run_id)
+def refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One refresh into a fresh folder under the shared checkpoint folder."""
+    return refresh_all_categories(spark, base_dir, run_scoped_dir(spark, "serving"), "first")

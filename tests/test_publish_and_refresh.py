@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import fixtures
-from reviewscope.plans import jobs
+from reviewscope.plans import jobs, refresh, serving
 from reviewscope.plans.incremental import ProfileStore
 from reviewscope.plans.refresh import refresh_all_categories
 from reviewscope.operators import profiles as P
@@ -29,24 +30,42 @@ def _published(spark, out):
             for t in ("catalog", "profiles", "affinity")}
 
 
-def test_refresh_resumes_without_redoing_work(spark, data_root, scratch):
+def test_refresh_resumes_between_tables_without_redoing_work(spark, data_root, scratch, monkeypatch):
     base = os.path.join(data_root, "sf0.001")
     interrupted = os.path.join(scratch, "interrupted")
-    partial = refresh_all_categories(spark, base, interrupted, "run-1", wave_size=12, stop_after_waves=1)
-    assert partial.where(F.col("catalog_rows").isNotNull()).count() == 12
-    profiles_dir = os.path.join(interrupted, "profiles")
-    stamps = {d: os.path.getmtime(os.path.join(profiles_dir, d)) for d in os.listdir(profiles_dir)
-              if d.startswith("category=")}
+
+    def stop_at_affinity(rows, path, scope):
+        if path.endswith("/affinity"):
+            raise RuntimeError("stopped")
+        return publish_by_category(rows, path, scope)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "publish_by_category", stop_at_affinity)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh_all_categories(spark, base, interrupted, "run-1", wave_size=12)
+    stamps = {}
+    for table in ("catalog", "profiles"):
+        for d in os.listdir(os.path.join(interrupted, table)):
+            if d.startswith("category="):
+                path = os.path.join(interrupted, table, d)
+                stamps[path] = os.path.getmtime(path)
+    assert stamps
     resumed = refresh_all_categories(spark, base, interrupted, "run-1", wave_size=12)
-    assert resumed.where(F.col("catalog_rows").isNull()).count() == 0
-    for d, stamp in stamps.items():
-        assert os.path.getmtime(os.path.join(profiles_dir, d)) == stamp
+    assert all(os.path.getmtime(path) == stamp for path, stamp in stamps.items())
     clean = os.path.join(scratch, "clean")
     straight = refresh_all_categories(spark, base, clean, "run-1", wave_size=12)
+    assert resumed.where(F.col("affinity_rows").isNull()).count() == 0
     assert normalize(resumed.collect()) == normalize(straight.collect())
     assert _published(spark, interrupted) == _published(spark, clean)
-    again = refresh_all_categories(spark, base, clean, "run-1", wave_size=12)
-    assert normalize(again.collect()) == normalize(straight.collect())
+
+
+def test_answer_from_published_tables(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    serving.publish_serving_tables(spark, base, scratch)
+    answer = serving.recommend_from_tables(spark, scratch)
+    assert not diff(answer.collect(), jobs.recommend_reviewers(spark, base).collect())
+    assert all("reviews.parquet" not in f and "product_meta" not in f for f in answer.inputFiles())
+    assert serving.recommend_from_tables(spark, scratch, productid="no such product").count() == 0
 
 
 def test_incremental_merge_equals_rebuild_and_retry_is_noop(spark, scratch):
