@@ -102,3 +102,22 @@ def catalog_quality_report(product_meta: DataFrame) -> DataFrame:
         F.count_if(repeated).alias("repeated_ids"),
         F.count_if(repeated & ~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting_ids"),
     )
+
+
+def category_tag_drift(deliveries: DataFrame, category_stems: DataFrame) -> DataFrame:
+    """Per category and UTC month of ingest: catalog rows, and those with a tag that names another category.
+
+    Copies of a delivery count once. One grouping by delivery removes copies
+    and brings a row's tags back together.
+    """
+    keys = F.broadcast(category_stems.select(F.col("category").alias("named")))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ingest_time") / F.lit(86_400_000_000)).cast("int"))
+    tags = deliveries.where(F.col("asin").isNotNull()).select(
+        "delivery_id", "category", F.trunc(day, "month").alias("month"),
+        F.explode_outer(F.array_distinct(T.catalog_tags("categories"))).alias("tag"))
+    rows = (tags.join(keys, T.canonical_key("tag") == F.col("named"), "left")
+            .groupBy("delivery_id", "category", "month")
+            .agg(F.coalesce(F.max(F.col("named") != F.col("category")), F.lit(False)).alias("stray")))
+    return (rows.groupBy("category", "month")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if("stray").alias("stray_rows"))
+            .withColumn("stray_share", F.col("stray_rows") / F.col("rows")))

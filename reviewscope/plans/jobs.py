@@ -77,6 +77,10 @@ def catalog_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.catalog_quality_report(S.product_meta(spark, base_dir))
 
 
+def category_tag_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.category_tag_drift(S.catalog_deliveries(spark, base_dir), S.category_stems(spark, base_dir))
+
+
 # Sentiment and profiles ----------------------------------------------------
 
 def score_distinct_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,10 @@ def product_meta(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "product_meta")
 
 
+def catalog_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "catalog_deliveries")
+
+
 def ranking_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ranking_requests")
 
