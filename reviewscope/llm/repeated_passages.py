@@ -112,19 +112,24 @@ def _first_documents(pieces: list[bytes], first: np.ndarray) -> np.ndarray:
     ``first`` is the first document that has the piece.
     """
     found = np.repeat(first[:, None], REACH + 1, 1)
-    text = np.frombuffer(b"".join(b"\0" + p[1:] for p in pieces) + b"\0", np.uint8)
+    left = np.array([p[0] for p in pieces])
+    names: dict[bytes, int] = {}
+    name = [names.setdefault(p[1 + p[0]:1 + p[0] + ANCHOR], len(names)) for p in pieces]
     size = np.array([len(p) for p in pieces])
+    anchor = np.cumsum(size) - size + 1 + left
+    symbols = np.frombuffer(b"".join(pieces) + b"\0", np.uint8).astype(np.int32) + 2
+    symbols[np.append(anchor - left - 1, len(symbols) - 1)] = 1  # no match goes over a border
+    symbols[anchor] = np.array(name) + 258  # all strings hold the whole anchor, so one symbol stands for it
+    symbols = np.delete(symbols, (anchor[:, None] + np.arange(1, ANCHOR)).ravel())
+    size = size - (ANCHOR - 1)
     begins = np.cumsum(size) - size + 1
-    symbols = text.astype(np.int64) + 2
-    symbols[np.append(begins - 1, len(text) - 1)] = 1  # no match goes over a border
     ranked = suffix_array(symbols)
     piece = np.searchsorted(begins, ranked, side="right") - 1
     start = ranked - begins[piece]
-    left = np.array([p[0] for p in pieces])[piece]
-    around = (piece >= 0) & (start >= 0) & (start <= left) & (start + PASSAGE >= left + ANCHOR) & (start + PASSAGE <= size[piece] - 1)
+    around = (piece >= 0) & (start >= 0) & (start <= left[piece]) & (start + REACH >= left[piece]) & (start + REACH + 1 <= size[piece] - 1)
     ranked, piece, start = ranked[around], piece[around], start[around]
     if len(ranked):
-        strings = np.lib.stride_tricks.sliding_window_view(text, PASSAGE)[ranked]
+        strings = np.lib.stride_tricks.sliding_window_view(symbols, REACH + 1)[ranked]
         new = np.append(True, (strings[1:] != strings[:-1]).any(1))
         earliest = np.minimum.reduceat(first[piece], np.flatnonzero(new))
         found[piece, start] = earliest[np.cumsum(new) - 1]
