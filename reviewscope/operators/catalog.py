@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from reviewscope.functions import tags as T
 
 
-def build_product_catalog(product_meta: DataFrame) -> DataFrame:
-    """One catalog row per metadata line with a product id; repeats kept, no tag filter."""
+def build_product_catalog(product_meta: DataFrame, *extra: str) -> DataFrame:
+    """One catalog row per metadata line with a product id; repeats kept, no tag filter.
+
+    ``extra`` names columns of ``product_meta`` to keep as they are.
+    """
     return product_meta.where(F.col("asin").isNotNull()).select(
         F.col("category"),
         F.col("asin").alias("productid"),
         F.col("title").alias("productname"),
         T.catalog_tags("categories").alias("categories"),
+        *extra,
     )
 
 

@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewscope.functions.sentiment import with_sentiment
 from reviewscope.functions.tags import UNICODE_WHITE_SPACE
 
 DEFAULT_CUTOFF = dt.date(2013, 1, 1)
@@ -79,3 +80,19 @@ def learn_review_sentiment(reviews: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF,
         "category", "reviewerID", "asin", "unixReviewTime", "overall",
         vector_to_array("probability").getItem(1).alias("probability"))
     return LearnedSentiment(scores, model, area, model_path)
+
+
+def agreement_with_lexicon(reviews: DataFrame, model: PipelineModel, lexicon: DataFrame) -> DataFrame:
+    """Per category: texts, those the lexicon finds positive or negative, and how many of these the model does too."""
+    texts = reviews.where(F.col("reviewText").isNotNull() & ~F.col("reviewText").rlike(_BLANK))
+    learned = model.transform(texts.select("category", "reviewText")).select(
+        "category", "reviewText", (vector_to_array("probability").getItem(1) >= 0.5).alias("positive"))
+    signs = with_sentiment(learned, lexicon).select("category", "positive", F.signum("polarity").alias("sign"))
+    counts = signs.groupBy("category").agg(
+        F.count(F.lit(1)).alias("texts"),
+        F.count_if(F.col("sign") > 0).alias("lexicon_positive"),
+        F.count_if(F.col("sign") < 0).alias("lexicon_negative"),
+        F.count_if((F.col("sign") > 0) & F.col("positive")).alias("both_positive"),
+        F.count_if((F.col("sign") < 0) & ~F.col("positive")).alias("both_negative"))
+    return counts.withColumn("agreement", F.try_divide(F.col("both_positive") + F.col("both_negative"),
+                                                       F.col("lexicon_positive") + F.col("lexicon_negative")))

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from reviewscope.operators import affinity as A
 from reviewscope.operators import approx as AP
 from reviewscope.operators import learned as L
+from reviewscope.operators import campaign
 from reviewscope.operators import catalog as C
+from reviewscope.operators import leniency
 from reviewscope.operators import profiles as P
 from reviewscope.operators import quality as Q
 from reviewscope.operators import ranking as R
@@ -220,6 +222,14 @@ def backtest_rankings(spark: SparkSession, base_dir: str, since: dt.datetime = S
     return R.backtest(reviews, catalog, known, F.lit(since))
 
 
+def assign_free_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which reviewers get which free products; each product goes by its least rank key."""
+    reviews, catalog = S.reviews(spark, base_dir), _catalog(spark, base_dir)
+    keys = R.single_rank_key(catalog)
+    ranked = R.rank_reviewers(A.all_category_affinity(reviews, catalog), keys).join(keys, ["category", "rank_key"])
+    return campaign.assign_free_products(ranked.select("category", "productid", "reviewerid", "rank"), reviews)
+
+
 # Quality and reports -------------------------------------------------------
 
 def review_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,6 +271,10 @@ def reviewer_category_footprint(spark: SparkSession, base_dir: str) -> DataFrame
     return RP.reviewer_category_footprint(S.reviews(spark, base_dir))
 
 
+def reviewer_leniency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return leniency.reviewer_leniency(S.reviews(spark, base_dir))
+
+
 def request_demand_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     reviews = S.reviews(spark, base_dir)
     catalog = _catalog(spark, base_dir)
@@ -294,3 +308,11 @@ def learned_review_sentiment(spark: SparkSession, base_dir: str,
     result = L.learn_review_sentiment(S.reviews(spark, base_dir), model_path=path)
     print(f"learned_review_sentiment: area under ROC {result.area_under_roc:.4f}; model at {path}")
     return result.scores
+
+
+def learned_vs_lexicon_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the learned classifier and the lexicon agree per category; the classifier's ROC AUC is logged."""
+    reviews = S.reviews(spark, base_dir)
+    learned = L.learn_review_sentiment(reviews)
+    print(f"learned_vs_lexicon_agreement: area under ROC {learned.area_under_roc:.4f}")
+    return L.agreement_with_lexicon(reviews, learned.model, S.sentiment_lexicon(spark, base_dir))
