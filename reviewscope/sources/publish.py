@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewscope.operators.quality import repeated_keys
 from reviewscope.session import run_scoped_dir
 
 
@@ -71,9 +72,12 @@ def empty_partitions(spark: SparkSession, path: str, schema, categories: list[st
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def publish_by_category(df: DataFrame, path: str, scope: list[str] | None = None) -> dict[str, int]:
+def publish_by_category(df: DataFrame, path: str, scope: list[str] | None = None,
+                        unique: str | None = None) -> dict[str, int]:
     """Replace the categories of ``df`` (and empty the rest of ``scope``) in the table at ``path``.
 
+    With ``unique``, nothing is published if that column is null or repeated within a category.
+
     Returns the number of rows published per in-scope category (0 for
     emptied ones). The per-category count list is bounded by the number of
     categories, the table's partition count.
@@ -87,6 +91,9 @@ def publish_by_category(df: DataFrame, path: str, scope: list[str] | None = None
                   staged.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
         if None in counts:
             raise ValueError("rows without a category cannot be published")
+        bad = repeated_keys(staged, unique).head() if unique else None
+        if bad:
+            raise ValueError(f"{path} needs unique keys: {bad.n} rows of {bad.category} have {unique} {bad.id}")
         if counts:
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("category").parquet(path))
@@ -104,6 +111,7 @@ SERVING_TABLES = {
                  "avg_pol double, pos double, pos_review_count bigint, neg double, "
                  "neg_review_count bigint, subjectivity double, category string"),
     "affinity": "reviewerid string, tag string, n bigint, category string",
+    "rankings": "productid string, rank_key array<string>, rank int, reviewerid string, category string",
 }
 
 
@@ -120,7 +128,8 @@ def declare_serving_tables(spark: SparkSession, out_dir: str, database: str = "d
         location = f"{out_dir.rstrip('/')}/{name}".replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
                   f"PARTITIONED BY (category) LOCATION '{location}'")
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        if path_exists(spark, f"{out_dir.rstrip('/')}/{name}"):
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         names.append(table)
     return names
 

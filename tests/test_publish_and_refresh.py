@@ -68,6 +68,23 @@ def test_answer_from_published_tables(spark, data_root, scratch):
     assert serving.recommend_from_tables(spark, scratch, productid="no such product").count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("publish, rows", [
+    (serving.publish_catalog, jobs.build_product_catalog), (serving.publish_profiles, jobs.build_reviewer_profiles),
+    (serving.publish_affinity, jobs.build_all_category_affinity), (serving.publish_rankings, jobs.top_reviewers_all_products)])
+def test_published_tables_hold_what_was_built(spark, data_root, folder, publish, rows):
+    base = os.path.join(data_root, folder)
+    got, expected = publish(spark, base), rows(spark, base)
+    assert got.columns == expected.columns and not diff(got.collect(), expected.collect())
+
+
+def test_repeated_keys_stop_publishing(spark, scratch):
+    twice = spark.createDataFrame([("a", 1), ("a", 1)], "category string, x int")
+    with pytest.raises(ValueError, match="unique keys"):
+        publish_by_category(twice, f"{scratch}/table", unique="x")
+    assert not os.path.exists(f"{scratch}/table")
+
+
 def test_incremental_merge_equals_rebuild_and_retry_is_noop(spark, scratch):
     lexicon = fixtures.lexicon(spark)
     reviews = fixtures.reviews(spark)
