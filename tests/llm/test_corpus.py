@@ -87,12 +87,24 @@ def test_near_duplicates(docs):
 def test_language_model_counts(docs):
     table = docs("the cat", "The dog", None)
     counts = class_lm.stored(class_lm.word_counts(table), "counts")
-    got = {r.doc_id: r for r in class_lm.score_texts(table, class_lm.train(table, counts), counts).collect()}
+    got = {r.doc_id: r for r in class_lm.score_texts(table, class_lm.train(table, counts)).collect()}
     base = lambda *n: sum(np.log10((c + 0.1) / (7 + 0.1 * 5)) for c in n)
     assert got[0].base_score == pytest.approx(base(2, 1, 3)) and got[2].base_score == pytest.approx(base(3))
     assert got[1].n_known == got[1].n_tokens == 3
 
 
+def test_language_model_tells_rare_words_of_one_ending_apart(docs, monkeypatch):
+    monkeypatch.setattr(class_lm, "SHIPPED_SHARE", 2.0**-14)
+    rng = random.Random(6)
+    firsts, seconds = ([f"{letter}{i}ing" for i in range(3000)] for letter in "xy")
+    table = docs(*(" ".join(f"the big {rng.choice(firsts)} of red {rng.choice(seconds)}" for _ in range(50)) for _ in range(400)))
+    model = class_lm.train(table, class_lm.stored(class_lm.word_counts(table), "counts"))
+    usual, swapped = (" ".join(f"the big {a} of red {b}" for a, b in pairs) for pairs in (zip(firsts, seconds), zip(seconds, firsts)))
+    got = {r.doc_id: r for r in class_lm.score_texts(docs(usual, swapped), model).collect()}
+    assert got[0].base_score == pytest.approx(got[1].base_score)
+    assert got[0].score > got[1].score + 3000
+
+
 def test_toxicity_learns_a_word(spark, docs):
     rng = random.Random(5)
     texts = [_words(rng, 30) + (" dreadword " if i % 3 == 0 else " ") + _words(rng, 30) for i in range(300)]
