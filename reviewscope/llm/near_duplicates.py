@@ -1,10 +1,10 @@
 """Near-duplicate documents: all pairs whose sets of word shingles have a Jaccard similarity of at least 0.8.
 
-Each text gets several short MinHash signatures, one per tree of a forest. Two
-texts are compared if they share a prefix of their signatures in some tree. The
-longest prefixes match only the most alike texts, so prefixes are shortened
-until a pair at the threshold is found with the target probability. Every
-candidate pair is then compared exactly, by its full shingle sets.
+Each text gets several short MinHash signatures, all of one length. Two texts
+are compared if they share a whole signature. Long signatures match only the
+most alike texts, so the length is the greatest at which a pair at the threshold
+is found with the target probability. Every candidate pair is then compared
+exactly, by its full shingle sets.
 
 No step lists the pairs of a group. Texts with the same words are compared
 once; candidates are linked to the first text of their bucket only; and the
