@@ -44,7 +44,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BASE = 0x9E3779B97F4A7C15 | 5  # any odd number will do
+_BASE = 0x9E3779B97F4A7C15  # any odd number will do
 
 
 @cache

@@ -92,12 +92,10 @@ def new_index(spark: SparkSession, buckets: int = DEFAULT_BUCKETS) -> DigestInde
 
 def distinct_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The rows of ``docs`` that ``mark_copies`` keeps, with all their columns, each once."""
-    lowest = F.lit(-(2**63)).cast("long")
-    dropped_or_kept = mark_copies(docs, index)
-    keep = (dropped_or_kept.where("kept").select(F.coalesce("doc_id", lowest).alias("_key"), F.col("text_sha256").alias("_digest"))
-            .distinct())
-    keyed = docs.withColumns({"_key": F.coalesce(F.col("doc_id").cast("long"), lowest), "_digest": text_digest(F.col("text"))})
-    return keyed.join(keep, ["_key", "_digest"], "left_semi").dropDuplicates(["_key", "_digest"]).drop("_key", "_digest")
+    key = lambda doc_id: F.coalesce(doc_id.cast("long"), F.lit(-(2**63)).cast("long")).alias("key")
+    keep = mark_copies(docs, index).where("kept").select(key(F.col("doc_id")), F.col("text_sha256").alias("digest")).distinct()
+    keyed = docs.select(F.struct("*").alias("row"), key(F.col("doc_id")), text_digest(F.col("text")).alias("digest"))
+    return keyed.join(keep, ["key", "digest"], "left_semi").dropDuplicates(["key", "digest"]).select("row.*")
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

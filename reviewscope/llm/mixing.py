@@ -74,17 +74,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, expone
     A column of ``docs`` that is itself named ``copy`` is replaced.
     """
     steps = stored(_quantiles(repetition_rates(docs, weights, exponent, total_chars)), "mixing-rates")
-    steps = steps.select(F.col("source").alias("_source"), "steps")
-    identity = [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text"))]
+    identity = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    rows = docs.drop("copy").select(F.struct("*").alias("row"), F.coalesce("source", F.lit("")).alias("source"), identity.alias("identity"))
     # The rates' stored size decides whether they are broadcast or both sides are shuffled.
-    drawn = (docs.drop("copy").join(steps, F.coalesce(docs["source"], F.lit("")) == steps["_source"])
-             .withColumn("_u", _uniform(seed, *identity))
-             .withColumn("_n", F.size(F.filter("steps", lambda below: below <= F.col("_u"))))
-             .where("_n > 0").drop("_source", "steps", "_u"))
-    copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_n") - 1))).drop("_n")
-    order = F.xxhash64(F.lit(seed + 1), *identity, F.col("copy"))
+    repeats = F.size(F.filter("steps", lambda below: below <= _uniform(seed, F.col("identity"))))
+    drawn = rows.join(steps, "source").select("row", "identity", repeats.alias("repeats")).where("repeats > 0")
+    copies = drawn.select("row", "identity", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)).alias("copy"))
+    place = F.xxhash64(F.lit(seed + 1), "identity", "copy")
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return copies.withColumn("_order", order).repartition(width, "_order").sortWithinPartitions("_order").drop("_order")
+    return copies.select("row", "copy", place.alias("place")).repartition(width, "place").sortWithinPartitions("place").select("row.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

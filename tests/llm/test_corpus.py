@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reviewscope.llm import (bpe, class_lm, exact_dedup, mixing, near_duplicates, preferences, repeated_passages, topk, toxicity,
                              warc)
+from reviewscope.llm.storage import stored
 from reviewscope.llm.suffix_array import suffix_array
 from reviewscope.session import run_scoped_dir
 
@@ -136,3 +138,28 @@ def test_preferences_share_their_prompt(spark):
     assert got.shared_turns == 1 and got.prompt == "<|im_start|>user\nhi<|im_end|>\n"
     start, end = got.chosen_learned[0]
     assert got.chosen[start:end] == "yes<|im_end|>" and got.rejected.startswith("<|im_start|>assistant\nno")
+
+
+def test_extra_columns_survive(docs):
+    table = docs("a", "A", "b", None).withColumns({name: F.col("doc_id") + 7 for name in ("steps", "_n", "_key", "_digest", "key", "digest", "row", "place", "repeats")})
+    for kept in (exact_dedup.distinct_documents(table, exact_dedup.new_index(table.sparkSession, 4)), mixing.mix_sources(table, exponent=1, total_chars=40).drop("copy")):
+        assert kept.columns == table.columns
+        rows = kept.collect()
+        assert rows and all(value == row.doc_id + 7 for row in rows for value in row[5:])
+
+
+def test_pipeline_keeps_clean_texts_once(spark, tmp_path):
+    rng = random.Random(8)
+    clean = [_words(rng, 80) for _ in range(60)]
+    texts = clean + [t + " dreadword" * 3 for t in clean[:30]] + [clean[0].upper(), clean[1] + " more", None, ""]
+    spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(60 <= i < 90)) for i in range(94)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, str(tmp_path)), "stage")
+        kept.append({r.doc_id for r in docs.select("doc_id").collect()})
+    toxic_free, once, unlike, mixed, encoded = kept
+    assert toxic_free == set(range(94)) - set(range(60, 90))
+    assert once == toxic_free - {0, 92} and unlike == once - {91} and mixed == encoded <= unlike
+    assert {"token_ids", "n_tokens"} <= set(docs.columns)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
