@@ -18,6 +18,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,8 @@ _CHUNK = regex.compile(r"[^ \t\r\n]+")  # splits at white space that is such by
 
 _TRIE_WORDS = 20_000  # words per trie; bounds its memory
 _TRIE_LETTERS = 200  # a longer word shares no useful prefix and is walked alone
-_CACHED = 900_000  # encodings kept by a worker of words and of chunks; when either is full, it starts afresh
-_CACHED_PAIRS = 2_000_000
+_CACHED = 250_000  # encodings kept by a task of words and of chunks; when either is full, it starts afresh
+_CACHED_PAIRS = 500_000
 
 
 def _byte_letters() -> list[str]:
@@ -208,16 +209,6 @@ class WordEncoder:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder per worker process, kept with its cache for the next task."""
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = WordEncoder(tokenizer_file)
-    return _encoders[tokenizer_file]
-
-
 def default_tokenizer() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
@@ -236,7 +227,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     fields = f"`{id_col}` {rows.schema[0].dataType.simpleString()}, n_tokens long, token_ids binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = WordEncoder(tokenizer_file)  # freed with its cache when the task ends: worker processes live on
         for part in slices(batches, 1):
             ids = encoder.encode(part.column(1).to_pylist())
             columns = [part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
@@ -254,9 +245,10 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None, ids_col: s
     tokenizer_file = tokenizer_file or default_tokenizer()
 
     @F.pandas_udf("string")
-    def decoded(ids):  # no type hints: the function takes and returns a pandas Series
-        encoder = _encoder(tokenizer_file)
-        return ids.map(lambda x: None if x is None else encoder.decode(x))
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = WordEncoder(tokenizer_file)
+        for ids in batches:
+            yield ids.map(lambda x: None if x is None else encoder.decode(x))
 
     return encoded.withColumn("decoded_text", decoded(F.col(ids_col)))
 

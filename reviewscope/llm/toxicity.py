@@ -21,6 +21,7 @@ from reviewscope.llm.arrays import slices, text_bytes
 GRAM_BYTES = (3, 4, 5, 6)
 SLOTS_LOG2 = 20
 TRAINING_DOCS = 10_000  # the model is fitted on at most so many labelled documents, drawn by a hash of their ids
+TRAINING_BYTES = 64 << 20  # and on at most so much text
 MIN_SIGNIFICANCE = 4.0  # n-grams whose log-count ratio is nearer to 0, in standard errors, may differ by chance
 STEPS, STEP_SIZE, SHRINKAGE = 100, 0.1, 1e-4
 THRESHOLD = 0.7
@@ -55,29 +56,32 @@ def _present(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None =
     return pairs >> SLOTS_LOG2, pairs & ((1 << SLOTS_LOG2) - 1)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
-    """Fit the model to labelled texts. With one class only, or none, every score is that class's smoothed share."""
-    toxic = toxic.astype(np.float64)
+def fit(labelled: list[pa.RecordBatch]) -> Model:
+    """Fit the model to rows of ``(text, toxic)``. With one class only, or none, every score is that class's smoothed share."""
+    toxic = np.concatenate([np.zeros(0), *(part.column(1).to_numpy() for part in labelled)])
     bias = float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)))
     weights = np.zeros(1 << SLOTS_LOG2, np.float32)
     if not 0 < toxic.sum() < len(toxic):
         return Model(weights, bias)
     in_toxic, in_all = np.zeros(len(weights)), np.zeros(len(weights))
-    for text, slot in _training_grams(texts):
-        in_toxic += np.bincount(slot, toxic[text], len(weights))
+    for rows, text, slot in _training_grams(labelled):
+        in_toxic += np.bincount(slot, toxic[rows][text], len(weights))
         in_all += np.bincount(slot, minlength=len(weights))
     ratio = np.log((in_toxic + 1) / (toxic.sum() + 2)) - np.log((in_all - in_toxic + 1) / (len(toxic) - toxic.sum() + 2))
     error = np.sqrt(1 / (in_toxic + 1) + 1 / (in_all - in_toxic + 1))
     useful = np.abs(ratio) >= MIN_SIGNIFICANCE * error
-    text, slot = (np.concatenate(x) for x in zip(*_training_grams(texts, useful)))
-    feature, scale = (np.cumsum(useful) - 1)[slot], ratio[useful]
-    value = scale[feature]
+    number, scale = (np.cumsum(useful) - 1).astype(np.int32), ratio[useful]
+    present = [(rows, text.astype(np.int32), number[slot]) for rows, text, slot in _training_grams(labelled, useful)]
     w, b = np.zeros(len(scale)), 0.0
     moment, spread = np.zeros(len(scale) + 1), np.zeros(len(scale) + 1)
-    for step in range(1, STEPS + 1):  # Adam on the whole sample
-        z = np.bincount(text, w[feature] * value, len(toxic)) + b
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic) / len(toxic)
-        slope = np.append(np.bincount(feature, error[text] * value, len(scale)) + SHRINKAGE * w, error.sum())
+    for step in range(1, STEPS + 1):  # Adam on the whole sample, a slice of texts at a time
+        slope, off, scaled = SHRINKAGE * w, 0.0, w * scale
+        for rows, text, feature in present:
+            z = np.bincount(text, scaled[feature], rows.stop - rows.start) + b
+            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic[rows]) / len(toxic)
+            slope += np.bincount(feature, error[text], len(scale)) * scale
+            off += error.sum()
+        slope = np.append(slope, off)
         moment = 0.9 * moment + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         move = STEP_SIZE * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
@@ -86,11 +90,11 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     return Model(weights, float(b))
 
 
-def _training_grams(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _training_grams(labelled: list[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Slices of the rows, each with the ``(text, slot)`` of its n-grams; texts are counted within the slice."""
     at = 0
-    for part in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), 0):
-        text, slot = _present(*text_bytes(part.column(0)), wanted)
-        yield text + at, slot
+    for part in slices(iter(labelled), 0):
+        yield slice(at, at + part.num_rows), *_present(*text_bytes(part.column(0)), wanted)
         at += part.num_rows
 
 
@@ -101,25 +105,30 @@ def score(texts: pa.Array, model: Model) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> Model:
-    """Fit a model to the documents that ``labels (doc_id, toxic)`` covers, at most ``max_docs`` of them.
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES) -> Model:
+    """Fit a model to documents that ``labels (doc_id, toxic)`` covers, at most ``max_docs`` with ``max_bytes`` of text.
 
-    The sample is drawn by a hash of the id. Labels without an id or a value are
-    ignored, and so are labels of documents that don't exist.
+    The sample is drawn by a hash of the id; only whole texts are used, at least
+    one. Labels without an id or a value are ignored, and so are labels of
+    documents that don't exist.
     """
     sample = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_docs))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id").select("text", "toxic").distinct()  # copies would count as evidence
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+    rows = texts.groupBy("text", "toxic").agg(F.min(F.xxhash64("doc_id")).alias("drawn"))  # copies would count as evidence
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(batches)
-        if parts:
-            table = pa.Table.from_batches(parts).combine_chunks()
-            texts = table.column(0).cast(pa.large_string()).combine_chunks()
-            model = fit(texts, table.column(1).to_numpy())
+        labelled, size = [], 0
+        for part in slices(batches, 0):
+            size += part.column(0).nbytes
+            if labelled and size > max_bytes:
+                break
+            labelled.append(part.select(["text", "toxic"]))
+        if labelled:
+            model = fit(labelled)
             yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], ["weights", "bias"])
 
-    fitted = rows.coalesce(1).mapInArrow(run, "weights binary, bias double").collect()
+    fitted = rows.coalesce(1).sortWithinPartitions("drawn", "toxic").mapInArrow(run, "weights binary, bias double").collect()
     if not fitted:
         return Model(np.zeros(1 << SLOTS_LOG2, np.float32), 0.0)
     return Model(np.frombuffer(fitted[0].weights, np.float32), fitted[0].bias)
