@@ -26,6 +26,12 @@ def build_product_catalog(product_meta: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def one_row_per_product(catalog: DataFrame) -> DataFrame:
+    """The catalog with unique ids: of rows that disagree, the one whose rank key leads, tagged rows first."""
+    kept = F.min_by(F.struct("productname", "categories"), F.struct(F.size("categories") == 0, T.rank_key("categories"), "productname"))
+    return catalog.groupBy("category", "productid").agg(kept.alias("kept")).select("category", "productid", "kept.*")
+
+
 def list_category_products(catalog: DataFrame, category: str) -> DataFrame:
     """Every catalog row of a category as (productid, productname), unordered and unlimited."""
     return catalog.where(F.col("category") == category).select("productid", "productname")

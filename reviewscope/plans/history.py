@@ -7,15 +7,21 @@ late still splits the version it falls into, and one merged again adds nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewscope.operators import affinity as A
+from reviewscope.operators import ranking as R
 from reviewscope.operators.catalog import build_product_catalog
-from reviewscope.session import run_scoped_dir
+from reviewscope.session import run_scoped_dir, stored
 from reviewscope.sources import tables as S
 from reviewscope.sources.publish import path_exists
 
 PRODUCT = ["category", "productid"]
+# Days whose rankings are rebuilt unless others are given.
+QUARTERS = [dt.date(2013, 10, 1), dt.date(2014, 1, 1), dt.date(2014, 4, 1), dt.date(2014, 7, 1)]
 
 
 class CatalogHistory:
@@ -49,3 +55,25 @@ def catalog_history(spark: SparkSession, base_dir: str) -> DataFrame:
     history = CatalogHistory(spark, run_scoped_dir(spark, "catalog-history"))
     history.merge(S.catalog_deliveries(spark, base_dir))
     return history.versions()
+
+
+def rank_as_of(reviews: DataFrame, versions: DataFrame, days: list[dt.date], k: int = R.DEFAULT_K) -> DataFrame:
+    """(as_of, category, rank_key, rank, reviewerid): the top ``k`` as they stood at 00:00 UTC of each day.
+
+    Only reviews that had landed by then count, under the tags that their
+    products had then. ``versions`` is what ``CatalogHistory.versions`` returns.
+    A day is part of the ranking's category, so all days are ranked together.
+    """
+    start = lambda day: dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    dated = F.array(*(F.struct(F.lit(day).alias("as_of"), F.lit(start(day)).alias("start")) for day in sorted(set(days))))
+    on_day = F.struct("as_of", "category").alias("category")
+    known = stored(versions, "catalog-versions")
+    # Rankings read the affinity several times.
+    affinity = stored(A.affinity_as_of(reviews, known, dated).select(on_day, "reviewerid", "tag", "n"), "affinity-as-of")
+    keys = R.product_rank_keys(A.catalog_as_of(known, dated).select(on_day, "productid", "categories"))
+    return R.rank_reviewers(affinity, keys, k).select("category.as_of", "category.category", "rank_key", "rank", "reviewerid")
+
+
+def rankings_as_of(spark: SparkSession, base_dir: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Every product's top reviewers as they stood on past days."""
+    return rank_as_of(S.reviews(spark, base_dir), catalog_history(spark, base_dir), days or QUARTERS)

@@ -17,3 +17,10 @@ def test_wide_affinity_takes_any_tag_name(spark):
                          ["a`b", "category", "dr._seuss"])
     assert wide.columns == ["category", "reviewerid", "a`b", "tag_category", "dr._seuss"]
     assert sorted(map(tuple, wide.collect())) == [("books", "A", 1, 0, 2), ("books", "B", 0, 3, 0)]
+
+
+def test_wide_affinity_keeps_tags_named_like_a_key_apart(spark):
+    rows = [("books", "A", "category", 2), ("books", "A", "tag_category", 1), ("books", "B", "tag_tag_category", 3)]
+    wide = affinity_wide(spark.createDataFrame(rows, "category string, reviewerid string, tag string, n long"), sorted({r[2] for r in rows}))
+    assert wide.columns == ["category", "reviewerid", "tag_tag_tag_category", "tag_category", "tag_tag_category"]
+    assert sorted(map(tuple, wide.collect())) == [("books", "A", 2, 1, 0), ("books", "B", 0, 0, 3)]
