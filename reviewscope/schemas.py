@@ -35,6 +35,11 @@ PRODUCT_META = T.StructType(PRODUCT_LINE.fields + [
     T.StructField("category", T.StringType()),
 ])
 
+CATALOG_DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("ingest_time", T.TimestampType()),
+] + PRODUCT_META.fields)
+
 RANKING_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),
@@ -93,6 +98,7 @@ AFFINITY = T.StructType([
 TABLE_SCHEMAS = {
     "reviews": REVIEWS,
     "product_meta": PRODUCT_META,
+    "catalog_deliveries": CATALOG_DELIVERIES,
     "ranking_requests": RANKING_REQUESTS,
     "category_stems": CATEGORY_STEMS,
     "sentiment_lexicon": SENTIMENT_LEXICON,
