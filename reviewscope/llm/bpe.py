@@ -38,7 +38,7 @@ _CHUNK = regex.compile(r"[^ \t\r\n]+")  # splits at white space that is such by
 
 _TRIE_WORDS = 20_000  # words per trie; bounds its memory
 _TRIE_LETTERS = 200  # a longer word shares no useful prefix and is walked alone
-_CACHED = 250_000  # encodings kept by a task of words and of chunks; when either is full, it starts afresh
+_CACHED = 250_000  # encodings kept of words and of chunks, each; when full, only those in use stay
 _CACHED_PAIRS = 500_000
 
 
@@ -193,11 +193,13 @@ class WordEncoder:
                 pieces.append(self._pieces(text))
         chunks = self._chunks
         missing = set().union(*pieces).difference(chunks)
-        if len(chunks) + len(missing) > _CACHED or len(self._words) > _CACHED:
+        if len(chunks) + len(missing) > _CACHED:
+            used = {chunk: chunks[chunk] for chunk in set().union(*pieces).difference(missing)}
             chunks.clear()
-            self._words.clear()
-            missing = set().union(*pieces)
+            chunks.update(used)
         split = {chunk: self._split_words(chunk) for chunk in missing if chunk not in special}
+        if len(self._words) > _CACHED:
+            self._words = {word: self._words[word] for word in {w for c in chunks for w in c.lower().split()}.intersection(self._words)}
         self._learn(set().union(*split.values()).difference(self._words))
         word_ids = self._words.__getitem__
         chunks.update((chunk, b"".join(map(word_ids, words))) for chunk, words in split.items())
@@ -209,6 +211,16 @@ class WordEncoder:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder per worker process, kept for the next task: its frequent words are then known from the start."""
+    if tokenizer_file not in _encoders:
+        _encoders[tokenizer_file] = WordEncoder(tokenizer_file)
+    return _encoders[tokenizer_file]
+
+
 def default_tokenizer() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
@@ -227,7 +239,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None, id_col: str
     fields = f"`{id_col}` {rows.schema[0].dataType.simpleString()}, n_tokens long, token_ids binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)  # freed with its cache when the task ends: worker processes live on
+        encoder = _encoder(tokenizer_file)
         for part in slices(batches, 1):
             ids = encoder.encode(part.column(1).to_pylist())
             columns = [part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
@@ -246,7 +258,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | None = None, ids_col: s
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for ids in batches:
             yield ids.map(lambda x: None if x is None else encoder.decode(x))
 
