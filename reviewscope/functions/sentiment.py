@@ -11,15 +11,18 @@ tokens therefore end a modifier's reach. A text's scores are the means over
 its hits; a text without hits scores 0.0 and 0.0; null text scores null.
 
 The lexicon (one row per word, ``role`` in score/intensifier/negator) is a
-small reference table. It is read once, with a hard bound on its size, and
-shipped inside the plan as literals, the same way a broadcast variable would
-be: every token gets a role code from hash-set membership tests, and only
-actual hits look up their scores. Every review is therefore scored in place,
-in the JVM, with no explode, shuffle or Python worker.
+small reference table. It is read once and shipped inside the plan as one
+literal, an array of hash buckets. Each token costs one hash-set test; only
+hits, with the two tokens before them, are looked up, each in its own bucket,
+so the cost of a text does not grow with the lexicon. Every review is scored
+in place, in the JVM, with no explode, shuffle or Python worker.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,11 +33,8 @@ TOKEN_PATTERN = r"[a-z']+|[.!?,;]"
 # Polarity factor applied by a negator.
 NEGATION_FACTOR = -0.5
 
-# Role codes per token.
-OTHER, SCORE, INTENSIFIER, NEGATOR = 0, 1, 2, 3
-
 _TOKENS_COL = "__tokens"
-_ROLES_COL = "__roles"
+_HITS_COL = "__hits"
 _SCORES_COL = "__scores"
 
 
@@ -67,52 +67,64 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def _literal_map(values: dict) -> Column:
-    if not values:
-        return F.create_map().cast("map<string,double>")
-    return F.create_map(*[c for k, v in sorted(values.items()) for c in (F.lit(k), F.lit(float(v)))])
-
-
-def _in_set(token: Column, words) -> Column:
-    words = sorted(words)
-    return token.isin(words) if words else F.lit(False)
+def _bucketed(lex: Lexicon) -> tuple[Column, int]:
+    """The lexicon as one literal array of maps, and its length: a word's map is the one at its CRC-32 modulo the length."""
+    entries = {w: {"role": "negator"} for w in lex.negators}
+    entries |= {w: {"role": "intensifier", "factor": f} for w, f in lex.intensifiers.items()}
+    entries |= {w: {"role": "score", "p": p, "s": s} for w, (p, s) in lex.scores.items()}
+    buckets = [{} for _ in range(max(1, 2 * len(entries)))]
+    for word, entry in entries.items():
+        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = entry
+    kind = "array<map<string,struct<role:string,factor:double,p:double,s:double>>>"
+    return F.from_json(F.lit(json.dumps(buckets)), kind), len(buckets)
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _role_codes(toks: Column, lex: Lexicon) -> Column:
-    return F.transform(toks, lambda t: F.when(_in_set(t, lex.scores), F.lit(SCORE))
-                       .when(_in_set(t, lex.intensifiers), F.lit(INTENSIFIER))
-                       .when(_in_set(t, lex.negators), F.lit(NEGATOR))
-                       .otherwise(F.lit(OTHER)))
+def _hit_positions(toks: str, lex: Lexicon) -> Column:
+    """Positions of the score words in the token column ``toks``.
+
+    The words are passed as SQL text, since Spark takes seconds to accept thousands of them one by one.
+    """
+    words = [w.replace("'", r"\'") for w in lex.scores if re.fullmatch(TOKEN_PATTERN, w)]
+    if not words:
+        return F.array().cast("array<int>")
+    listed = ", ".join(f"'{w}'" for w in words)
+    return F.array_compact(F.expr(f"transform({toks}, (t, i) -> CASE WHEN t IN ({listed}) THEN i END)"))
+
+
+def _hits(toks: str, lex: Lexicon) -> Column:
+    """Lexicon entries of each hit (``word``) and of the two tokens before it (``before``, ``earlier``)."""
+    buckets, size = _bucketed(lex)
+
+    def entry(token: Column) -> Column:
+        return F.try_element_at(F.get(buckets, (F.crc32(token.cast("binary")) % size).cast("int")), token)
+
+    def hit(i: Column) -> Column:
+        return F.struct(*[entry(F.get(F.col(toks), i - back)).alias(name)
+                          for back, name in enumerate(("word", "before", "earlier"))])
 
+    return F.transform(_hit_positions(toks, lex), hit)
 
-def _score_totals(toks: Column, roles: Column, lex: Lexicon) -> Column:
+
+def _score_totals(hits: Column) -> Column:
     """struct(p, s, n): summed hit scores and number of hits of one text."""
-    polarity_of = _literal_map({w: v[0] for w, v in lex.scores.items()})
-    subjectivity_of = _literal_map({w: v[1] for w, v in lex.scores.items()})
-    factor_of = _literal_map(lex.intensifiers)
-
-    def hit(role: Column, i: Column) -> Column:
-        word = F.get(toks, i)
-        prev1 = F.get(roles, i - 1)
-        intensified = F.coalesce(prev1 == INTENSIFIER, F.lit(False))
-        factor = F.try_element_at(factor_of, F.get(toks, i - 1))
-        p0 = F.try_element_at(polarity_of, word)
-        s0 = F.try_element_at(subjectivity_of, word)
-        p1 = F.when(intensified, _clamp(p0 * factor, -1.0, 1.0)).otherwise(p0)
-        s1 = F.when(intensified, _clamp(s0 * factor, 0.0, 1.0)).otherwise(s0)
-        negated = F.coalesce(prev1 == NEGATOR, F.lit(False)) | (
-            intensified & F.coalesce(F.get(roles, i - 2) == NEGATOR, F.lit(False)))
-        p = F.when(negated, p1 * F.lit(NEGATION_FACTOR)).otherwise(p1)
-        return F.when(role == SCORE, F.struct(p.alias("p"), s1.alias("s")))
-
-    hits = F.filter(F.transform(roles, hit), lambda h: h.isNotNull())
+
+    def score(h: Column) -> Column:
+        word, before = h.getField("word"), h.getField("before")
+        role = F.coalesce(before.getField("role"), F.lit(""))
+        intensified = role == "intensifier"
+        p = F.when(intensified, _clamp(word.getField("p") * before.getField("factor"), -1.0, 1.0)).otherwise(word.getField("p"))
+        s = F.when(intensified, _clamp(word.getField("s") * before.getField("factor"), 0.0, 1.0)).otherwise(word.getField("s"))
+        negated = (role == "negator") | (
+            intensified & F.coalesce(h.getField("earlier").getField("role") == "negator", F.lit(False)))
+        return F.struct(F.when(negated, p * F.lit(NEGATION_FACTOR)).otherwise(p).alias("p"), s.alias("s"))
+
     zero = F.struct(F.lit(0.0).alias("p"), F.lit(0.0).alias("s"), F.lit(0).alias("n"))
     return F.aggregate(
-        hits, zero,
+        F.transform(hits, score), zero,
         lambda acc, h: F.struct((acc.getField("p") + h.getField("p")).alias("p"),
                                 (acc.getField("s") + h.getField("s")).alias("s"),
                                 (acc.getField("n") + 1).alias("n")))
@@ -123,7 +135,7 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, text_col: str =
                    subjectivity_col: str = "subjectivity") -> DataFrame:
     """Append lexicon polarity and subjectivity of ``text_col`` to every row, in place.
 
-    Three narrow projections: tokenize, code each token's role, fold the hits.
+    Three narrow projections: tokenize, find the hits, add up their scores.
     Each step reads the previous one's column, so nothing is recomputed
     inside a lambda. Filter rows on the input (e.g. ``reviewText`` not null)
     rather than on the score columns: a predicate on a score is pushed down
@@ -132,10 +144,8 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, text_col: str =
     """
     lex = lexicon if isinstance(lexicon, Lexicon) else Lexicon.from_table(lexicon)
     text = F.col(text_col)
-    staged = (df.withColumn(_TOKENS_COL, tokens(text))
-              .withColumn(_ROLES_COL, _role_codes(F.col(_TOKENS_COL), lex)))
-    scored = staged.withColumn(_SCORES_COL, F.when(
-        text.isNotNull(), _score_totals(F.col(_TOKENS_COL), F.col(_ROLES_COL), lex)))
+    staged = df.withColumn(_TOKENS_COL, tokens(text)).withColumn(_HITS_COL, _hits(_TOKENS_COL, lex))
+    scored = staged.withColumn(_SCORES_COL, F.when(text.isNotNull(), _score_totals(F.col(_HITS_COL))))
     totals = F.col(_SCORES_COL)
     hits = totals.getField("n")
 
@@ -145,4 +155,4 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, text_col: str =
 
     return (scored.withColumn(polarity_col, mean("p"))
             .withColumn(subjectivity_col, mean("s"))
-            .drop(_TOKENS_COL, _ROLES_COL, _SCORES_COL))
+            .drop(_TOKENS_COL, _HITS_COL, _SCORES_COL))

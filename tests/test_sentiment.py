@@ -1,5 +1,7 @@
 """Lexicon scoring of hand-written texts, with the test lexicon of fixtures.py."""
 
+import time
+
 import pytest
 
 import fixtures
@@ -34,3 +36,20 @@ def test_case_does_not_matter(spark):
     df = spark.createDataFrame([(t,) for t in texts], "reviewText string")
     rows = with_sentiment(df, fixtures.lexicon(spark)).collect()
     assert rows[0].polarity == rows[1].polarity and rows[0].subjectivity == rows[1].subjectivity
+
+
+def test_large_lexicons_plan_quickly(spark):
+    """Ten thousand made-up score words, each looked up in its own bucket."""
+    words = {f"word{'abcdefghij'[i % 10]}{''.join(chr(97 + int(d)) for d in str(i))}": (i / 10_000, 0.5) for i in range(10_000)}
+    texts = spark.createDataFrame([(f"very {w} thing",) for w in list(words)[::997]], "reviewText string")
+    lexicon = Lexicon(words, {"very": 1.0}, frozenset({"not"}))
+    start = time.monotonic()
+    scored = with_sentiment(texts, lexicon)
+    scored._jdf.queryExecution().executedPlan()
+    assert time.monotonic() - start < 2
+    assert [r.polarity for r in scored.collect()] == [p for p, _ in list(words.values())[::997]]
+
+
+def test_score_words_with_an_apostrophe(spark):
+    df = spark.createDataFrame([("It's top-o'range quality",)], "reviewText string")
+    assert with_sentiment(df, Lexicon({"o'range": (0.5, 0.25)}, {}, frozenset())).first().polarity == 0.5
