@@ -24,6 +24,7 @@ from reviewscope.operators import profiles as P
 from reviewscope.operators import quality as Q
 from reviewscope.operators import ranking as R
 from reviewscope.operators import reports as RP
+from reviewscope.operators import tradeoffs
 from reviewscope.session import run_scoped_dir
 from reviewscope.sources import tables as S
 
@@ -168,6 +169,11 @@ def reviewer_positivity_subjectivity(spark: SparkSession, base_dir: str,
         "subjectivity")
 
 
+def reviewer_tradeoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tag, the reviewers whom no other beats at once on relevance, stars, helpful votes and positivity."""
+    return tradeoffs.reviewer_tradeoffs(build_all_category_affinity(spark, base_dir), build_reviewer_profiles(spark, base_dir))
+
+
 def top_reviewers_all_products(spark: SparkSession, base_dir: str, k: int = R.DEFAULT_K) -> DataFrame:
     catalog = _catalog(spark, base_dir)
     return R.top_reviewers_all_products(catalog, A.all_category_affinity(S.reviews(spark, base_dir), catalog), k)

@@ -381,3 +381,18 @@ target AS (
   SELECT category, min(productid) AS productid FROM catalog
   WHERE category = 'books' AND len(list_distinct(categories)) >= 2 GROUP BY category)
 SELECT c.categories FROM catalog c JOIN target t USING (category, productid)"""
+
+REVIEWER_TRADEOFFS_SQL = f"""
+WITH {CATALOG_CTE}, {AFFINITY_CTE}, {TEXT_SCORES_CTE}, {PROFILES_CTE},
+candidates AS (
+    SELECT category, tag, reviewerid, n, avg_star, helpful / nullif(count, 0) AS avg_helpful,
+           pos / nullif(pos_review_count, 0) AS positivity
+    FROM affinity JOIN profiles USING (category, reviewerid)
+    WHERE isfinite(avg_star) AND isfinite(avg_helpful) AND isfinite(positivity))
+SELECT * FROM candidates c
+WHERE NOT EXISTS (
+    SELECT 1 FROM candidates o
+    WHERE o.category = c.category AND o.tag = c.tag AND o.n >= c.n AND o.avg_star > c.avg_star - 1e-9
+      AND o.avg_helpful > c.avg_helpful - 1e-9 AND o.positivity > c.positivity - 1e-9
+      AND (o.n > c.n OR o.avg_star >= c.avg_star + 1e-9 OR o.avg_helpful >= c.avg_helpful + 1e-9
+           OR o.positivity >= c.positivity + 1e-9))"""

@@ -27,6 +27,7 @@ CASES = [
     (jobs.recommend_reviewers, ref.BOOKS_PRODUCT_RECOMMENDATION_SQL),
     (jobs.top_reviewers_all_products, ref.ALL_PRODUCT_RANKINGS_SQL),
     (jobs.top_reviewers_all_products_exact, ref.EXACT_ALL_PRODUCT_RANKINGS_SQL),
+    (jobs.reviewer_tradeoffs, ref.REVIEWER_TRADEOFFS_SQL),
     (jobs.review_quality_report, ref.REVIEW_QUALITY_SQL),
     (jobs.repeated_review_report, ref.REPEATED_REVIEWS_SQL),
     (jobs.primary_key_violations, ref.PRIMARY_KEY_VIOLATIONS_SQL),
