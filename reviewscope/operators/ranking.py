@@ -114,6 +114,33 @@ def rank_reviewers(affinity: DataFrame, keys: DataFrame, k: int = DEFAULT_K) ->
     return _top_k(candidate_pairs(affinity, keys.select("category", "rank_key").distinct(), k), k)
 
 
+def rank_pairs(affinity: DataFrame, pairs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """As ``rank_reviewers``, among the given distinct (category, rank_key, reviewerid) only."""
+    reviewers = ["category", "reviewerid"]
+    counts = reviewer_count_maps(affinity.join(pairs.select(*reviewers).distinct(), reviewers, "left_semi"))
+    return _top_k(pairs.join(counts, reviewers).select("category", "rank_key", "reviewerid", _key_counts().alias("counts")), k)
+
+
+def reachable_keys(rankings: DataFrame, changed: DataFrame, k: int) -> DataFrame:
+    """The rows of ``rankings`` whose top ``k`` may change when some reviewers' counts have grown.
+
+    ``rankings`` has (category, rank_key, cut), ``cut`` being the counts of the
+    last of ``k`` ranked reviewers, or null if there are fewer; ``changed`` is
+    the whole affinity of the reviewers that grew. To get past the cut, a
+    reviewer must reach its count for a tag up to the first one where it isn't
+    zero. So each key is tested against one number per tag, the highest count.
+    """
+    key = ["category", "rank_key"]
+    first = F.coalesce(F.array_position(F.transform("cut", lambda n: n > 0), F.lit(True)), F.lit(0))
+    highest = changed.groupBy("category", "tag").agg(F.max("n").alias("highest"))
+    limits = (rankings.where(first > 0)
+              .select(*key, F.explode(F.slice(F.arrays_zip(F.col("rank_key").alias("tag"), F.col("cut").alias("least")), F.lit(1), first)).alias("limit"))
+              .select(*key, "limit.*"))
+    reached = limits.join(highest, ["category", "tag"]).where("highest >= least").select(*key).distinct()
+    open_ended = rankings.where(first == 0).join(changed.select("category").distinct(), "category", "left_semi")
+    return open_ended.unionByName(rankings.join(reached, key, "left_semi"))
+
+
 def rank_for_one_key(affinity: DataFrame, key: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """As ``rank_reviewers`` for the one-row ``key``: one pass over the category's reviewers."""
     pairs = reviewer_count_maps(affinity).join(F.broadcast(key), "category")
