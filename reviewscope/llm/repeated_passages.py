@@ -6,7 +6,8 @@ texts that share a passage side by side. They are brought together by anchors:
 in every 50-byte string the 16 bytes with the smallest hash are one, so equal
 strings have equal anchors. Anchors whose surroundings no other document has
 are dropped early; of the others a few dozen bytes around each are gathered by
-anchor. Suffix arrays of these pieces give, for each string, its first document.
+anchor, and split up by the bytes beside it where an anchor has many. Suffix arrays
+of these pieces give, for each string, its first document.
 
 Everything is exact: hashes only decide which bytes are brought together.
 """
@@ -29,6 +30,8 @@ ANCHOR = 16
 REACH = PASSAGE - ANCHOR  # a string of 50 bytes reaches at most so far past its anchor
 HALF = REACH // 2  # and at least so far on one side
 _SORTED_BYTES = 1 << 14  # pieces are sorted in batches that fit in the processor's cache
+_SORTED_CORE = 42  # pieces that agree in fewer bytes around their anchor are split up further before they are sorted
+_ROWS = 1 << 16  # so many rows are compared with their strings' first documents at once
 _BASE = 0xD1342543DE82EF95
 
 
@@ -105,66 +108,99 @@ def _shared_anchors(rows: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc[shared], "anchor": place[shared]})
 
 
-def _first_documents(pieces: list[bytes], first: np.ndarray) -> np.ndarray:
-    """For each piece and each 50-byte string around its anchor, the first document with that string.
+def _numbered(values: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """The place of each value among the distinct ones, and these."""
+    coded = pa.array(values, pa.large_binary()).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary.to_pylist()
 
-    A piece is the number of bytes before its anchor, as one byte, and the text;
-    ``first`` is the first document that has the piece.
-    """
-    found = np.repeat(first[:, None], REACH + 1, 1)
+
+def _sorted_firsts(pieces: list[bytes], core: np.ndarray, width: int, first: np.ndarray) -> np.ndarray:
+    """``_first_documents`` by a suffix array; ``core`` numbers the cores."""
+    rest = PASSAGE - width
+    found = np.repeat(first[:, None], rest + 1, 1)
     left = np.array([p[0] for p in pieces])
-    names: dict[bytes, int] = {}
-    name = [names.setdefault(p[1 + p[0]:1 + p[0] + ANCHOR], len(names)) for p in pieces]
     size = np.array([len(p) for p in pieces])
-    anchor = np.cumsum(size) - size + 1 + left
+    at = np.cumsum(size) - size + 1 + left
     symbols = np.frombuffer(b"".join(pieces) + b"\0", np.uint8).astype(np.int32) + 2
-    symbols[np.append(anchor - left - 1, len(symbols) - 1)] = 1  # no match goes over a border
-    symbols[anchor] = np.array(name) + 258  # all strings hold the whole anchor, so one symbol stands for it
-    symbols = np.delete(symbols, (anchor[:, None] + np.arange(1, ANCHOR)).ravel())
-    size = size - (ANCHOR - 1)
+    symbols[np.append(at - left - 1, len(symbols) - 1)] = 1  # no match goes over a border
+    symbols[at] = core - core.min() + 258  # all strings hold the whole core, so one symbol stands for it
+    symbols = np.delete(symbols, (at[:, None] + np.arange(1, width)).ravel())
+    size = size - (width - 1)
     begins = np.cumsum(size) - size + 1
     ranked = suffix_array(symbols)
     piece = np.searchsorted(begins, ranked, side="right") - 1
     start = ranked - begins[piece]
-    around = (piece >= 0) & (start >= 0) & (start <= left[piece]) & (start + REACH >= left[piece]) & (start + REACH + 1 <= size[piece] - 1)
+    around = (piece >= 0) & (start >= 0) & (start <= left[piece]) & (start + rest + 1 <= size[piece] - 1)
     ranked, piece, start = ranked[around], piece[around], start[around]
     if len(ranked):
-        strings = np.lib.stride_tricks.sliding_window_view(symbols, REACH + 1)[ranked]
+        strings = np.lib.stride_tricks.sliding_window_view(symbols, rest + 1)[ranked]
         new = np.append(True, (strings[1:] != strings[:-1]).any(1))
         earliest = np.minimum.reduceat(first[piece], np.flatnonzero(new))
         found[piece, start] = earliest[np.cumsum(new) - 1]
     return found
 
 
+def _first_documents(pieces: list[bytes], width: int, first: np.ndarray) -> np.ndarray:
+    """For each piece and each 50-byte string around its core, by its start, the first document with that string.
+
+    A piece is the number of bytes before its core, as one byte, and the text;
+    the core has ``width`` bytes, at first those of the anchor. ``first`` is the
+    first document that has the piece. Of what a string holds besides the core,
+    half lies on one side. So pieces are compared once for either side, only
+    with those that agree that far, which splits up the pieces around a common
+    anchor. What still differs around a core of ``_SORTED_CORE`` bytes is sorted.
+    """
+    rest = PASSAGE - width
+    found = np.repeat(first[:, None], rest + 1, 1)
+    core, _ = _numbered([p[1 + p[0]:1 + p[0] + width] for p in pieces])
+    several = np.argsort(core, kind="stable")
+    several = several[np.bincount(core)[core[several]] > 1]  # a core that always has the same surroundings needs no sorting
+    if not len(several):
+        return found
+    if width >= _SORTED_CORE:
+        size = np.array([len(pieces[i]) for i in several])
+        new = np.append(True, core[several][1:] != core[several][:-1])
+        batch = ((np.cumsum(size) - size)[new] // _SORTED_BYTES)[np.cumsum(new) - 1]  # cores stay whole
+        for some in np.split(several, np.flatnonzero(np.diff(batch)) + 1):
+            found[some] = _sorted_firsts([pieces[i] for i in some], core[some], width, first[some])
+        return found
+    more = (rest + 1) // 2
+    for after in (True, False):
+        if after:
+            rows = [i for i in several.tolist() if len(pieces[i]) > pieces[i][0] + width + more]
+            shift = [max(0, pieces[i][0] - (rest - more)) for i in rows]
+            parts = [bytes((pieces[i][0] - s,)) + pieces[i][1 + s:] for i, s in zip(rows, shift)]
+        else:
+            rows = [i for i in several.tolist() if pieces[i][0] >= more]
+            shift = [0] * len(rows)
+            parts = [bytes((pieces[i][0] - more,)) + pieces[i][1:1 + pieces[i][0] + width + rest - more] for i in rows]
+        part, parts = _numbered(parts)
+        first_of = np.full(len(parts), np.iinfo(np.int64).max)
+        np.minimum.at(first_of, part, first[rows])
+        earliest = _first_documents(parts, width + more, first_of)
+        before = np.array([p[0] for p in parts], np.int64)[part]
+        row, start = np.nonzero(np.arange(rest - more + 1) <= before[:, None])
+        found[np.array(rows, np.int64)[row], np.array(shift, np.int64)[row] + start] = earliest[part[row], start]
+    return found
+
+
 def _repeated(rows: pa.Table) -> pa.Table:
     """``(doc_id, at, starts)``: the 50-byte strings that an earlier document has, as bits counted from byte ``at``."""
     coded = rows["piece"].combine_chunks().dictionary_encode()
     coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
     piece, pieces = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    doc, at, anchor = (rows[c].to_numpy() for c in ("doc_id", "at", "anchor"))
+    doc, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
     first = np.full(len(pieces), np.iinfo(np.int64).max)
     np.minimum.at(first, piece, doc)
-    of_piece = np.empty(len(pieces), np.int64)
-    of_piece[piece] = anchor
-    earliest = np.repeat(first[:, None], REACH + 1, 1)
-    order = np.argsort(of_piece, kind="stable")
-    edges = np.flatnonzero(np.append(True, of_piece[order][1:] != of_piece[order][:-1])).tolist() + [len(order)]
-    batch: list[int] = []
-    held = 0
-    for a, b in zip(edges, edges[1:]):
-        if b - a > 1:  # an anchor that always has the same surroundings needs no sorting
-            batch += order[a:b].tolist()
-            held += sum(len(pieces[i]) for i in order[a:b])
-        if batch and (held > _SORTED_BYTES or b == len(order)):
-            earliest[batch] = _first_documents([pieces[i] for i in batch], first[batch])
-            batch, held = [], 0
-    left = np.array([p[0] for p in pieces])[piece]
-    size = np.array([len(p) for p in pieces])[piece] - 1
+    earliest = _first_documents(pieces, ANCHOR, first)
+    left = np.array([p[0] for p in pieces])
+    size = np.array([len(p) for p in pieces]) - 1
     start = np.arange(REACH + 1)
     usual = (start <= left[:, None]) & (start + PASSAGE >= left[:, None] + ANCHOR) & (start + PASSAGE <= size[:, None])
-    bits = ((earliest[piece] < doc[:, None]) & usual) @ (np.int64(1) << start)
+    earliest[~usual] = np.iinfo(np.int64).max
+    bits = np.concatenate([(earliest[piece[a:a + _ROWS]] < doc[a:a + _ROWS, None]) @ (np.int64(1) << start) for a in range(0, len(piece), _ROWS)])
     some = bits != 0
-    return pa.table({"doc_id": doc[some], "at": (at - left)[some].astype(np.int32), "starts": bits[some]})
+    return pa.table({"doc_id": doc[some], "at": (at - left[piece])[some].astype(np.int32), "starts": bits[some]})
 
 
 def _anchor_table(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -77,6 +78,25 @@ def test_repeated_passages(docs):
         assert bytes(got[i].kept) == np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
+def test_texts_around_a_common_anchor_are_sorted_in_small_lots(monkeypatch):
+    rng = random.Random(7)
+    sides = [(_words(rng, 9)[:34].encode(), _words(rng, 9)[:34].encode()) for _ in range(60)]
+    anchor, mixed = b"a common passage", []
+    for _ in range(1500):
+        (left, right), (far_left, far_right), cut = rng.choice(sides), rng.choice(sides), rng.randrange(2, 34)
+        mixed.append(far_left[:34 - cut] + left[34 - cut:] + anchor + right[:cut] + far_right[cut:])
+    first: dict[bytes, int] = {}
+    expected = {(i, k) for i, text in enumerate(mixed) for k in range(35) if first.setdefault(text[k:k + 50], i) < i}
+
+    sorted_at_once = []
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda symbols: sorted_at_once.append(len(symbols)) or suffix_array(symbols))
+    n = len(mixed)
+    got = repeated_passages._repeated(pa.table({"doc_id": range(n), "at": pa.array([34] * n, pa.int32()), "anchor": [1] * n,
+                                                "piece": [bytes([34]) + text for text in mixed]})).to_pylist()
+    assert {(r["doc_id"], r["at"] + k) for r in got for k in range(35) if r["starts"] >> k & 1} == expected
+    assert 0 < max(sorted_at_once) < 20_000
+
+
 def test_near_duplicates(docs):
     rng = random.Random(4)
     base = _words(rng, 200)
