@@ -6,8 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from reviewscope.operators import campaign
+from reviewscope.operators import campaign, leniency
 from reviewscope.plans import jobs
+from reviewscope.session import stored
 from reviewscope.sources import tables as S
 
 
@@ -84,6 +85,17 @@ def test_leniency_solves_its_equations(spark, data_root, folder):
         assert got[key] == pytest.approx(values, abs=1e-7)
 
 
+def test_steps_of_leniency_move_no_ids(spark, monkeypatch):
+    # Made-up ratings; the same ids stand for others in the other category.
+    rows = [(c, f"R{i % 5}", f"P{i % 3}", float(i % 5 + 1)) for c in ("baby", "books") for i in range(12)]
+    steps = []
+    monkeypatch.setattr(leniency, "stored", lambda df, purpose: steps.append((purpose, set(df.columns))) or stored(df, purpose))
+    got = leniency.reviewer_leniency(spark.createDataFrame(rows, "category string, reviewerID string, asin string, overall double"))
+    assert len({(r.category, r.reviewerid) for r in got.collect()}) == got.count() == 10
+    moved = [columns for purpose, columns in steps if purpose in ("leniency", "rating-deviations")]
+    assert len(moved) > 2 and not any(columns & {"reviewerid", "productid"} for columns in moved)
+
+
 def test_learned_and_lexicon_signs_agree_better_than_calling_all_positive(spark, sf001):
     rows = jobs.learned_vs_lexicon_agreement(spark, sf001).collect()
     assert sum(r.both_negative for r in rows) > sum(r.lexicon_positive - r.both_positive for r in rows)
