@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.functions.sentiment import with_sentiment
 from reviewscope.functions.tags import UNICODE_WHITE_SPACE
+from reviewscope.session import stored
 
 DEFAULT_CUTOFF = dt.date(2013, 1, 1)
 _BLANK = rf"^[{UNICODE_WHITE_SPACE}]*$"
@@ -70,16 +71,19 @@ def learn_review_sentiment(reviews: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF,
         "category", "reviewerID", "asin", "unixReviewTime", "overall", "reviewText"))
     train = labelled.where(F.col("unixReviewTime") < cutoff_s)
     test = labelled.where(F.col("unixReviewTime") >= cutoff_s)
-    model = sentiment_pipeline().fit(train)
+    # Texts are split into terms once for the fit and once for the scores; what comes of it is stored.
+    *preparation, classifier = sentiment_pipeline().getStages()
+    prepared = Pipeline(stages=preparation).fit(train)
+    features = stored(prepared.transform(train).select("features", "label"), "review-terms")
+    model = PipelineModel([*prepared.stages, classifier.fit(features)])
     if model_path:
         model.write().overwrite().save(model_path)
-    predicted = model.transform(test)
-    area = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+    predicted = stored(model.transform(test).select(
+        "category", "reviewerID", "asin", "unixReviewTime", "overall", "label",
+        vector_to_array("probability").getItem(1).alias("probability")), "review-scores")
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                          metricName="areaUnderROC").evaluate(predicted)
-    scores = predicted.select(
-        "category", "reviewerID", "asin", "unixReviewTime", "overall",
-        vector_to_array("probability").getItem(1).alias("probability"))
-    return LearnedSentiment(scores, model, area, model_path)
+    return LearnedSentiment(predicted.drop("label"), model, area, model_path)
 
 
 def agreement_with_lexicon(reviews: DataFrame, model: PipelineModel, lexicon: DataFrame) -> DataFrame:
