@@ -7,8 +7,9 @@ a job is responsible for:
    shared checkpoint folder. That cuts the lineage (a lost executor re-reads
    the staged files instead of recomputing the job) and lets the row count
    per category be read cheaply.
-2. The staged rows are written with dynamic partition overwrite, so the
-   categories present are replaced and all others are left alone.
+2. The staged rows are dealt to tasks of bounded size and written with dynamic
+   partition overwrite, so the categories present are replaced and all others
+   are left alone.
 3. In-scope categories without rows are emptied through a static-partition
    ``INSERT OVERWRITE`` with no rows, so they never keep stale rows.
 4. The staging folder, made by this run, is removed.
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from reviewscope.operators.quality import repeated_keys
 from reviewscope.session import run_scoped_dir
 
+ROWS_PER_TASK = 500_000
+
 
 def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -72,6 +75,16 @@ def empty_partitions(spark: SparkSession, path: str, schema, categories: list[st
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def _dealt_by_category(rows: DataFrame, count: int) -> DataFrame:
+    """The rows dealt evenly to tasks of at most about ``ROWS_PER_TASK``, each category to as few as possible.
+
+    Writing partitions sorts each task's rows, and a compressed file may hold very many.
+    """
+    place = "__place"
+    return (rows.withColumn(place, F.monotonically_increasing_id())
+            .repartitionByRange(-(-count // ROWS_PER_TASK), "category", place).drop(place))
+
+
 def publish_by_category(df: DataFrame, path: str, scope: list[str] | None = None,
                         unique: str | None = None) -> dict[str, int]:
     """Replace the categories of ``df`` (and empty the rest of ``scope``) in the table at ``path``.
@@ -95,7 +108,7 @@ def publish_by_category(df: DataFrame, path: str, scope: list[str] | None = None
         if bad:
             raise ValueError(f"{path} needs unique keys: {bad.n} rows of {bad.category} have {unique} {bad.id}")
         if counts:
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (_dealt_by_category(staged, sum(counts.values())).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("category").parquet(path))
         missing = sorted(set(scope or []) - set(counts))
         empty_partitions(spark, path, staged.schema, missing)

@@ -10,6 +10,7 @@ from reviewscope.plans import jobs, refresh, serving
 from reviewscope.plans.incremental import ProfileStore
 from reviewscope.plans.refresh import refresh_all_categories
 from reviewscope.operators import profiles as P
+from reviewscope.sources import publish
 from reviewscope.sources.publish import publish_by_category
 from compare import diff, normalize
 
@@ -131,3 +132,13 @@ def test_rankings_published_by_category(spark, data_root, scratch):
     published = spark.read.parquet(out)
     expected = jobs.top_reviewers_all_products(spark, base)
     assert published.count() == expected.count() == sum(counts.values())
+
+
+def test_publishing_bounds_the_rows_of_a_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(publish, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "IF(id < 900, 'books', 'baby') AS category")
+    assert publish.publish_by_category(rows, f"{scratch}/t") == {"books": 900, "baby": 100}
+    written = spark.read.parquet(f"{scratch}/t")
+    assert sorted(r.id for r in written.collect()) == list(range(1000))
+    sizes = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 300 and len(sizes) < 15
