@@ -100,3 +100,19 @@ def test_learned_and_lexicon_signs_agree_better_than_calling_all_positive(spark,
     rows = jobs.learned_vs_lexicon_agreement(spark, sf001).collect()
     assert sum(r.both_negative for r in rows) > sum(r.lexicon_positive - r.both_positive for r in rows)
     assert all(r.texts >= r.lexicon_positive + r.lexicon_negative for r in rows)
+
+
+def test_candidates_of_one_reviewer_are_not_sorted_together(spark, monkeypatch):
+    # Made-up rankings: all products have the same reviewers, who take three each.
+    rankings = spark.createDataFrame([("books", f"P{p:02d}", f"R{r}", r) for p in range(12) for r in range(1, 9)],
+                                     "category string, productid string, reviewerid string, rank int")
+    plans = []
+
+    def planned(df, purpose):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(campaign, "stored", planned)
+    got = campaign.assign_free_products(rankings, spark.createDataFrame([], "category string, reviewerID string, asin string"))
+    assert got.count() == 24 and {r["count"] for r in got.groupBy("reviewerid").count().collect()} == {3}
+    assert len(plans) > 1 and all("ShuffledHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans[1:])
