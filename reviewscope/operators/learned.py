@@ -19,12 +19,12 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewscope.functions.sentiment import with_sentiment
+from reviewscope.functions.sentiment import TOKEN_PATTERN, with_sentiment
 from reviewscope.functions.tags import UNICODE_WHITE_SPACE
 from reviewscope.session import stored
 
@@ -50,11 +50,12 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
 
 def sentiment_pipeline(vocabulary: int = 5000, min_docs: int = 5,
                        reg_param: float = 0.01) -> Pipeline:
+    pattern = TOKEN_PATTERN.replace("'", r"\'")
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="reviewText", outputCol="words", pattern="[a-z']+|[.!?,;]",
-                       gaps=False, toLowercase=True),
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+        # Done in SQL because RegexTokenizer and NGram turn every word into a Java object and back.
+        SQLTransformer(statement=f"SELECT *, regexp_extract_all(lower(reviewText), '{pattern}', 0) AS words FROM __THIS__"),
+        SQLTransformer(statement="SELECT *, concat(words, transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))) AS terms "
+                                 "FROM __THIS__"),
         CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary,
                         minDF=min_docs, binary=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
