@@ -12,6 +12,10 @@ compared with a key only if they can reach its top ``k`` (see
 ``candidate_pairs``), so the work follows the number of keys times ``k``, not
 keys times reviewers. ``row_number`` under a window limit then keeps the top
 ``k`` per key; Spark applies that limit inside each task before the shuffle.
+
+Joins with tables that grow with the reviewers or keys are hinted to shuffle. A
+broadcast goes through the driver, and jobs that rank again and again would send
+such a table there each time.
 """
 
 from __future__ import annotations
@@ -78,16 +82,16 @@ def candidate_pairs(affinity: DataFrame, keys: DataFrame, k: int) -> DataFrame:
                 .join(holders, ["category", "tag"])
                 .withColumn("filled", F.coalesce(F.max("holders").over(before) >= k, F.lit(False)))
                 .where(~F.col("filled")))
-    by_tag = key_tags.join(leaders.drop("holders"), ["category", "tag"]).select(
+    by_tag = key_tags.join(leaders.drop("holders").hint("merge"), ["category", "tag"]).select(
         "category", "rank_key", "pos", "reviewerid")
 
     lowest = Window.partitionBy("category").orderBy("reviewerid")
     first_ids = (affinity.select("category", "reviewerid").distinct()
                  .withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= k))
-    by_id = keys.join(first_ids, "category").select(
+    by_id = keys.join(F.broadcast(first_ids), "category").select(
         "category", "rank_key", F.size("rank_key").alias("pos"), "reviewerid")
 
-    counted = by_tag.unionByName(by_id).join(reviewer_count_maps(affinity), ["category", "reviewerid"]).select(
+    counted = by_tag.unionByName(by_id).join(reviewer_count_maps(affinity).hint("merge"), ["category", "reviewerid"]).select(
         "category", "rank_key", "pos", "reviewerid", _key_counts().alias("counts"))
     return counted.where(~F.exists(F.slice("counts", F.lit(1), F.col("pos")), lambda n: n > 0)).drop("pos")
 
@@ -117,8 +121,8 @@ def rank_reviewers(affinity: DataFrame, keys: DataFrame, k: int = DEFAULT_K) ->
 def rank_pairs(affinity: DataFrame, pairs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """As ``rank_reviewers``, among the given distinct (category, rank_key, reviewerid) only."""
     reviewers = ["category", "reviewerid"]
-    counts = reviewer_count_maps(affinity.join(pairs.select(*reviewers).distinct(), reviewers, "left_semi"))
-    return _top_k(pairs.join(counts, reviewers).select("category", "rank_key", "reviewerid", _key_counts().alias("counts")), k)
+    counts = reviewer_count_maps(affinity.join(pairs.select(*reviewers).distinct().hint("merge"), reviewers, "left_semi"))
+    return _top_k(pairs.join(counts.hint("merge"), reviewers).select("category", "rank_key", "reviewerid", _key_counts().alias("counts")), k)
 
 
 def reachable_keys(rankings: DataFrame, changed: DataFrame, k: int) -> DataFrame:
@@ -138,7 +142,7 @@ def reachable_keys(rankings: DataFrame, changed: DataFrame, k: int) -> DataFrame
               .select(*key, "limit.*"))
     reached = limits.join(highest, ["category", "tag"]).where("highest >= least").select(*key).distinct()
     open_ended = rankings.where(first == 0).join(changed.select("category").distinct(), "category", "left_semi")
-    return open_ended.unionByName(rankings.join(reached, key, "left_semi"))
+    return open_ended.unionByName(rankings.join(reached.hint("merge"), key, "left_semi"))
 
 
 def rank_for_one_key(affinity: DataFrame, key: DataFrame, k: int = DEFAULT_K) -> DataFrame:

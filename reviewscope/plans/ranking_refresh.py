@@ -6,6 +6,9 @@ ahead. A new ranking therefore consists of the old list and of reviewers that
 gained, and only keys whose last place they can reach are ranked again (see
 ``operators.ranking.reachable_keys``). Each increment adds its changed lists to
 a log that readers merge, with what changed in each.
+
+Every increment joins the catalog, counts and lists anew, so these joins are
+hinted to shuffle: broadcasts would send the tables through the driver each time.
 """
 
 from __future__ import annotations
@@ -56,17 +59,17 @@ class RankingStore:
         if increment in applied:
             return
         number = len(applied)
-        self.affinity.write(number, A.all_category_affinity(reviews, self.catalog))
+        self.affinity.write(number, A.all_category_affinity(reviews, self.catalog.hint("merge")))
         affinity = self.affinity.before(number + 1)
         gained = self.spark.read.schema(AFFINITY).parquet(f"{self.affinity.path}/change={number}").select("category", "reviewerid").distinct()
-        changed = stored(affinity.join(gained, ["category", "reviewerid"], "left_semi"), "changed-affinity")
+        changed = stored(affinity.join(gained.hint("merge"), ["category", "reviewerid"], "left_semi"), "changed-affinity")
         self.lists.write(number, self._changed_lists(affinity, changed, increment, number))
         fs, marker = hadoop_path(self.spark, f"{self.path}/applied/{increment}")
         fs.create(marker, False).close()
 
     def _changed_lists(self, affinity: DataFrame, changed: DataFrame, increment: str, number: int) -> DataFrame:
         keys = R.product_rank_keys(self.catalog).select(*KEY).distinct()
-        before = keys.join(self.lists.before(number).select(*KEY, F.col("reviewers").alias("old"), "cut"), KEY, "left")
+        before = keys.join(self.lists.before(number).select(*KEY, F.col("reviewers").alias("old"), "cut").hint("merge"), KEY, "left")
         reached = stored(R.reachable_keys(before, changed, self.k), "reachable-rankings")
         pairs = (R.candidate_pairs(changed, reached.select(*KEY), self.k).select(*KEY, "reviewerid")
                  .union(reached.select(*KEY, F.explode("old"))).distinct())
@@ -75,7 +78,7 @@ class RankingStore:
                   .select(*KEY, F.col("top.reviewerid").alias("reviewers"),
                           F.when(F.size("top") == self.k, F.element_at("top", -1)["counts"]).alias("cut")))
         old = F.coalesce("old", F.array().cast("array<string>"))
-        lists = reached.select(*KEY, old.alias("old")).join(ranked, KEY).where("reviewers != old")
+        lists = reached.select(*KEY, old.alias("old")).join(ranked.hint("merge"), KEY).where("reviewers != old")
         moved = F.filter("reviewers", lambda r: F.array_contains("old", r)
                          & (F.array_position("old", r) != F.array_position("reviewers", r)))
         return lists.select(

@@ -1,6 +1,7 @@
 """Rankings that follow new reviews equal a full build after every increment."""
 
 import random
+import re
 
 import fixtures
 from compare import diff
@@ -36,3 +37,14 @@ def test_equals_a_full_build_after_every_increment(spark, scratch):
             if new != old:
                 told[key] = (len(set(new) - set(old)), len(set(old) - set(new)), sum(r in old and old.index(r) != new.index(r) for r in new))
         assert logged == (told if number else {})
+
+
+def test_no_join_on_reviewers_or_keys_broadcasts(spark, scratch):
+    catalog = build_product_catalog(fixtures.product_meta(spark))
+    store = RankingStore(spark, f"{scratch}/rankings", catalog, k=3)
+    # Made-up reviews.
+    store.apply("part 0", fixtures.reviews(spark, [(f"R{n}", "B1", 5.0, [1, 1], "x") for n in range(5)]))
+    affinity = store.affinity.before(1)
+    plan = store._changed_lists(affinity, affinity, "part 1", 1)._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"(\w+Join) \[category#\d+, (?:reviewerid|rank_key)#", plan)
+    assert joins and "BroadcastHashJoin" not in joins
