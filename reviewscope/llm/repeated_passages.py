@@ -127,13 +127,24 @@ def _sorted_firsts(pieces: list[bytes], core: np.ndarray, width: int, first: np.
     symbols = np.delete(symbols, (at[:, None] + np.arange(1, width)).ravel())
     size = size - (width - 1)
     begins = np.cumsum(size) - size + 1
-    ranked = suffix_array(symbols)
-    piece = np.searchsorted(begins, ranked, side="right") - 1
-    start = ranked - begins[piece]
-    around = (piece >= 0) & (start >= 0) & (start <= left[piece]) & (start + rest + 1 <= size[piece] - 1)
-    ranked, piece, start = ranked[around], piece[around], start[around]
-    if len(ranked):
-        strings = np.lib.stride_tricks.sliding_window_view(symbols, rest + 1)[ranked]
+    # No string begins after its core, so one symbol stands for all that follows there, in the same order.
+    after = (begins + left + 1)[:, None] + np.arange(rest)
+    inside = after < (begins + size - 1)[:, None]
+    tails = np.zeros((len(pieces), 8), np.uint8)
+    tails[:, :rest][inside] = symbols[after[inside]] - 2
+    _, tail = np.unique(tails.view(">u8").ravel(), return_inverse=True)
+    length = left + 3  # the border, what is before the core, the core, the rest
+    ends = np.cumsum(length)
+    piece = np.repeat(np.arange(len(pieces)), length)
+    start = np.arange(ends[-1]) - (ends - length)[piece] - 1
+    short = symbols[begins[piece] + start]
+    short[ends - 1] = tail + symbols.max() + 1
+    ranked = suffix_array(short)
+    piece, start = piece[ranked], start[ranked]
+    around = (start >= 0) & (start <= left[piece]) & (start + rest + 1 <= size[piece] - 1)
+    piece, start = piece[around], start[around]
+    if len(piece):
+        strings = np.lib.stride_tricks.sliding_window_view(symbols, rest + 1)[begins[piece] + start]
         new = np.append(True, (strings[1:] != strings[:-1]).any(1))
         earliest = np.minimum.reduceat(first[piece], np.flatnonzero(new))
         found[piece, start] = earliest[np.cumsum(new) - 1]
@@ -238,21 +249,29 @@ def _pieces(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, at int, anchor long, piece binary")
 
 
-def _without(text: bytes, repeated: list[dict] | None) -> tuple[bytes, list[dict]]:
-    """The text without its repeated strings, and the spans removed. A negative ``at`` stands for the whole text."""
-    if not repeated:
-        return text, []
-    if repeated[0]["at"] < 0:
-        return b"", [{"start": 0, "end": len(text)}]
-    at = np.array([r["at"] for r in repeated])
-    bits = np.array([r["starts"] for r in repeated])
-    row, start = np.nonzero(bits[:, None] >> np.arange(REACH + 1) & 1)
-    change = np.zeros(len(text) + 1, np.int64)
-    np.add.at(change, at[row] + start, 1)
-    np.add.at(change, at[row] + start + PASSAGE, -1)
+def _without(texts: pa.Array, repeated: pa.ListArray) -> list[pa.Array]:
+    """``[n_bytes, removed, kept]``: the texts without their repeated strings. A negative ``at`` stands for the whole text."""
+    data, offsets = text_bytes(texts)
+    strings = repeated.flatten()
+    row = np.repeat(np.arange(len(texts)), repeated.value_lengths().fill_null(0).to_numpy())
+    at, bits = strings.field("at").to_numpy(), strings.field("starts").to_numpy()
+    whole = row[at < 0]
+    some, start = np.nonzero(bits[:, None] >> np.arange(REACH + 1) & 1)
+    begin = offsets[row[some]] + at[some] + start
+    n = len(data)
+    change = (np.bincount(np.append(begin, offsets[whole]), minlength=n + 1)
+              - np.bincount(np.append(begin + PASSAGE, offsets[whole + 1]), minlength=n + 1))
     gone = np.cumsum(change[:-1]) > 0
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), [{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])]
+    border = np.zeros(n + 1, bool)  # spans end with their text
+    border[offsets] = True
+    begins = np.flatnonzero(gone & (border[:-1] | ~np.append(False, gone[:-1])))
+    ends = np.flatnonzero(gone & (border[1:] | ~np.append(gone[1:], False))) + 1
+    text = np.searchsorted(offsets, begins, side="right") - 1
+    spans = pa.StructArray.from_arrays([pa.array((x - offsets[text]).astype(np.int32)) for x in (begins, ends)], ["start", "end"])
+    removed = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)), spans)
+    upto = np.append(0, np.cumsum(~gone))[offsets].astype(np.int32)
+    kept = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(upto), pa.py_buffer(data[~gone])])
+    return [pa.array(np.diff(offsets)), removed, kept]
 
 
 def _copies(texts: DataFrame) -> DataFrame:
@@ -286,11 +305,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1):
-            texts = [t.as_buffer().to_pybytes() for t in part.column(1)]
-            kept, removed = zip(*map(_without, texts, part.column(2).to_pylist()))
-            spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, texts), pa.int64()), spans, pa.array(kept, pa.binary())],
-                                             ["doc_id", "n_bytes", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([part.column(0), *_without(part.column(1), part.column(2))], ["doc_id", "n_bytes", "removed", "kept"])
 
     return (texts.join(stored(repeated, "repeated-strings"), "doc_id", "left").select("doc_id", "text", "repeated")
             .mapInArrow(run, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"))

@@ -73,10 +73,14 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
             while group[j] >= start:
                 j = before[j]
             before[i] = j
+        extended = [before[i] for i in own if before[i]]
+        if len(extended) == 1:
+            split(group[extended[0]], extended)
+            upto = start
+            continue
         moved: dict[tuple[int, int], list[int]] = {}
-        for j, times in Counter([before[i] for i in own]).items():
-            if j:
-                moved.setdefault((-times, group[j]), []).append(j)
+        for j, times in Counter(extended).items():
+            moved.setdefault((-times, group[j]), []).append(j)
         for key in sorted(moved):  # those extended most often first, to the far end of their group
             split(key[1], moved[key])
         upto = start

@@ -76,6 +76,8 @@ def test_repeated_passages(docs):
             if first.setdefault(data[k:k + 50], i) < i:
                 gone[k:k + 50] = True
         assert bytes(got[i].kept) == np.frombuffer(data, np.uint8)[~gone].tobytes()
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]))).tolist()
+        assert [(span.start, span.end) for span in got[i].removed] == list(zip(edges[::2], edges[1::2]))
 
 
 def test_texts_around_a_common_anchor_are_sorted_in_small_lots(monkeypatch):
@@ -97,6 +99,23 @@ def test_texts_around_a_common_anchor_are_sorted_in_small_lots(monkeypatch):
     assert 0 < max(sorted_at_once) < 20_000
 
 
+def test_what_follows_a_core_is_sorted_as_one_symbol(monkeypatch):
+    rng = random.Random(5)
+    core, texts = b"a core that many passages share, 42 bytes.", set()
+    while len(texts) < 300:
+        texts.add((bytes(rng.choice(b"\0a\xff") for _ in range(rng.randrange(9))), bytes(rng.choice(b"\0a\xff") for _ in range(rng.randrange(9)))))
+    texts = sorted(texts, key=lambda t: rng.random())
+    first: dict[bytes, int] = {}
+    expected = [[first.setdefault((left + core + right)[k:k + 50], i) if k <= len(left) and k + 50 <= len(left + core + right) else None for k in range(9)]
+                for i, (left, right) in enumerate(texts)]
+
+    symbols = []
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda given: symbols.append(len(given)) or suffix_array(given))
+    found = repeated_passages._sorted_firsts([bytes([len(left)]) + left + core + right for left, right in texts], np.zeros(300, np.int64), 42, np.arange(300))
+    assert all(want is None or got == want for row, wanted in zip(found.tolist(), expected) for got, want in zip(row, wanted))
+    assert sum(symbols) == sum(len(left) + 3 for left, _ in texts)
+
+
 def test_near_duplicates(docs):
     rng = random.Random(4)
     base = _words(rng, 200)
