@@ -58,7 +58,7 @@ def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(position, text, key)`` of the anchors of all texts.
 
-    A key holds 40 bits of the anchor's hash and 12 each of the hashes of the
+    A key holds 32 bits of the anchor's hash and 12 each of the hashes of the
     anchor with the 17 bytes after it and with the 17 before it; these are 0
     where the text doesn't reach so far.
     """
@@ -75,7 +75,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     edge = np.zeros(REACH, np.uint32)
     at = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), REACH + 1, np.maximum) == rank)
     text = np.searchsorted(offsets, at, side="right") - 1
-    key = anchor[at] >> np.uint64(24) << np.uint64(24)
+    key = anchor[at] >> np.uint64(32) << np.uint64(24)
     for shift, start, end in ((12, at, at + ANCHOR + HALF), (0, at - HALF, at + ANCHOR)):
         inside = (start >= offsets[text]) & (end <= offsets[text + 1])
         side = np.zeros(len(at), np.uint64)
@@ -84,6 +84,17 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, text, key.view(np.int64)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones and so on: alike bytes lie together, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type[np.generic]) -> np.ndarray:
+    """The numbers in all rows of a column of ``_packed`` ones."""
+    width = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(packed, np.uint8).reshape(width, -1).T.ravel().view(kind) for packed in column.to_pylist()])
+
+
 def _in_other_documents(group: np.ndarray, counts: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Whether a row's group has rows of another document; only rows that ``counts`` marks are looked at."""
     out = np.zeros(len(group), bool)
@@ -99,12 +110,12 @@ def _in_other_documents(group: np.ndarray, counts: np.ndarray, doc: np.ndarray)
 
 def _shared_anchors(rows: pa.Table) -> pa.Table:
     """The anchors with surroundings that another document has: four times the position, plus 2 if it has those before, 1 if those after."""
-    key, doc = rows["key"].to_numpy().view(np.uint64), rows["doc_id"].to_numpy()
+    key, doc = _unpacked(rows["key"], np.uint64), _unpacked(rows["doc_id"], np.int64)
     after, before = key >> np.uint64(12), (key >> np.uint64(24) << np.uint64(12)) | (key & np.uint64(0xFFF))
     after_shared = _in_other_documents(after, after & np.uint64(0xFFF) > 0, doc)
     before_shared = _in_other_documents(before, before & np.uint64(0xFFF) > 0, doc)
     shared = after_shared | before_shared
-    place = rows["at"].to_numpy().astype(np.int64) << 2 | before_shared << 1 | after_shared
+    place = _unpacked(rows["at"], np.int32).astype(np.int64) << 2 | before_shared << 1 | after_shared
     return pa.table({"doc_id": doc[shared], "anchor": place[shared]})
 
 
@@ -214,25 +225,31 @@ def _repeated(rows: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc[some], "at": (at - left[piece])[some].astype(np.int32), "starts": bits[some]})
 
 
-def _anchor_table(docs: DataFrame) -> DataFrame:
+def _anchor_table(docs: DataFrame, parts: int) -> DataFrame:
+    """The anchors of ``docs (doc_id, text)``, dealt to ``parts`` by their hashes; a row packs those of several texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 1):
-            data, offsets = text_bytes(part.column(1))
+        for texts in slices(batches, 1):
+            data, offsets = text_bytes(texts.column(1))
             at, text, key = anchors(data, offsets)
-            yield pa.RecordBatch.from_arrays([pa.array(part.column(0).to_numpy()[text]), pa.array((at - offsets[text]).astype(np.int32)), pa.array(key)],
-                                             ["doc_id", "at", "key"])
+            part = (key.view(np.uint64) >> np.uint64(24)).astype(np.int64) % parts
+            order = np.argsort(part, kind="stable")
+            part, at, text, key = part[order], at[order], text[order], key[order]
+            begins = np.flatnonzero(np.diff(part, prepend=-1))
+            columns = [texts.column(0).to_numpy()[text], (at - offsets[text]).astype(np.int32), key]
+            packed = [pa.array([_packed(column[b:e]) for b, e in zip(begins, np.append(begins[1:], len(part)))], pa.binary()) for column in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(part[begins].astype(np.int32)), *packed], ["part", "doc_id", "at", "key"])
 
-    return docs.mapInArrow(run, "doc_id long, at int, key long")
+    return docs.mapInArrow(run, "part int, doc_id binary, at binary, key binary")
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """The bytes around the anchors that ``docs (doc_id, text, anchors)`` lists."""
+def _pieces(docs: DataFrame, parts: int) -> DataFrame:
+    """The bytes around the anchors that ``docs (doc_id, text, anchors)`` lists, dealt to ``parts`` by the anchors' hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1):
             ids, places, found, hashed = [], [], [], []
             for doc_id, text, listed in zip(part.column(0).to_pylist(), part.column(1), part.column(2).to_pylist()):
-                data = text.as_buffer().to_pybytes()
-                for place in listed:
+                data = text.as_buffer().to_pybytes() if listed else b""
+                for place in listed or ():
                     # Where no other document has the half of the surroundings on one side, no match reaches past it.
                     at = place >> 2
                     begin = max(0, at - (REACH if place & 2 else HALF - 1))
@@ -243,10 +260,10 @@ def _pieces(docs: DataFrame) -> DataFrame:
             anchor = _Hashes(np.frombuffer(b"".join(hashed), np.uint8))
             begins = np.arange(len(hashed)) * ANCHOR
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()),
-                                              pa.array(anchor.of(begins, begins + ANCHOR).view(np.int64)), pa.array(found, pa.binary())],
-                                             ["doc_id", "at", "anchor", "piece"])
+                                              pa.array((anchor.of(begins, begins + ANCHOR) % np.uint64(parts)).astype(np.int32)), pa.array(found, pa.binary())],
+                                             ["doc_id", "at", "part", "piece"])
 
-    return docs.mapInArrow(run, "doc_id long, at int, anchor long, piece binary")
+    return docs.mapInArrow(run, "doc_id long, at int, part int, piece binary")
 
 
 def _without(texts: pa.Array, repeated: pa.ListArray) -> list[pa.Array]:
@@ -276,7 +293,7 @@ def _without(texts: pa.Array, repeated: pa.ListArray) -> list[pa.Array]:
 
 def _copies(texts: DataFrame) -> DataFrame:
     """The ids of documents whose whole text an earlier document has: nothing of them remains, so they need no search."""
-    digests = stored(texts.where(F.octet_length("text") >= PASSAGE).select("doc_id", F.sha2("text", 256).alias("digest")), "text-digests")
+    digests = stored(texts.where(F.octet_length("text") >= PASSAGE).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), "text-digests")
     first = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-texts")
     return stored(digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct(), "text-copies")
 
@@ -287,18 +304,21 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     ``removed`` lists the byte spans taken out of the text's UTF-8 form, ``kept``
     is what remains, as bytes, since a span may begin within a character. Null
     texts count as empty. Rows without an id lose nothing, and nothing is
-    removed on their account. Ids are taken to be unique.
+    removed on their account. Ids are taken to be unique. Most of the search
+    runs whenever the result is read, so store it to read it more than once.
     """
     spark = docs.sparkSession
+    # Every join below takes these columns and rows as they are, so that Spark moves the texts once for all of them.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    named = texts.where("doc_id IS NOT NULL")
-    copies = _copies(named)
-    named = named.join(copies, "doc_id", "left_anti")
+    copies = _copies(texts.where("doc_id IS NOT NULL"))
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = (_anchor_table(named).groupBy(F.pmod(F.shiftright("key", 24), F.lit(parts)).alias("part"))
-              .applyInArrow(_shared_anchors, "doc_id long, anchor long").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    pieces = _pieces(named.join(stored(shared, "shared-anchors"), "doc_id"))
-    repeated = (pieces.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInArrow(_repeated, "doc_id long, at int, starts long")
+    # Rows without an id are searched as empty texts.
+    searched = texts.join(copies, "doc_id", "left_anti").select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+                                                                F.when(F.col("doc_id").isNotNull(), F.col("text")).alias("text"))
+    shared = (_anchor_table(searched, parts).groupBy("part").applyInArrow(_shared_anchors, "doc_id long, anchor long")
+              .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    around = texts.join(shared, "doc_id", "left").select("doc_id", F.when(F.col("anchors").isNotNull(), F.col("text")).alias("text"), "anchors")
+    repeated = (_pieces(around, parts).groupBy("part").applyInArrow(_repeated, "doc_id long, at int, starts long")
                 .groupBy("doc_id").agg(F.collect_list(F.struct("at", "starts")).alias("repeated")))
     all_of_it = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).cast("long").alias("starts")))
     repeated = repeated.union(copies.select("doc_id", all_of_it))
@@ -307,7 +327,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         for part in slices(batches, 1):
             yield pa.RecordBatch.from_arrays([part.column(0), *_without(part.column(1), part.column(2))], ["doc_id", "n_bytes", "removed", "kept"])
 
-    return (texts.join(stored(repeated, "repeated-strings"), "doc_id", "left").select("doc_id", "text", "repeated")
+    return (texts.join(repeated, "doc_id", "left").select("doc_id", "text", "repeated")
             .mapInArrow(run, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"))
 
 

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,21 @@ def test_repeated_passages(docs):
         assert [(span.start, span.end) for span in got[i].removed] == list(zip(edges[::2], edges[1::2]))
 
 
+def test_passage_search_moves_the_texts_once(spark, docs):
+    rng = random.Random(8)
+    shared = _words(rng, 20)
+    texts = docs(*[_words(rng, 20) + shared for _ in range(6)], shared, shared, (None, shared))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        cleaned = repeated_passages.remove_repeated(texts)
+        kept = {r.doc_id: bytes(r.kept).decode() for r in cleaned.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert kept[None] == shared and kept[6] == kept[7] == "" and not any(shared in kept[i] for i in range(1, 6))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L?, text#\d+\]", plan)) == 2
+
+
 def test_texts_around_a_common_anchor_are_sorted_in_small_lots(monkeypatch):
     rng = random.Random(7)
     sides = [(_words(rng, 9)[:34].encode(), _words(rng, 9)[:34].encode()) for _ in range(60)]
